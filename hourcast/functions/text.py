@@ -40,7 +40,7 @@ def to_decimal(c: ColumnLike, precision: int = 12, scale: int = 2) -> Column:
 
 def is_key(c: ColumnLike) -> Column:
     """All ASCII digits: the value is already a key and passes lookups unchanged."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def key_to_int(c: ColumnLike) -> Column:
@@ -62,7 +62,7 @@ def digits_only(c: ColumnLike) -> Column:
 def hour_to_24h(c: ColumnLike) -> Column:
     """'1 PM' gives '13:00', '12 AM' gives '00:00'; any other shape gives NULL (AM/PM in any case)."""
     c = F.trim(_col(c))
-    pattern = r"^(?i)([1-9]|1[0-2]) (AM|PM)$"
+    pattern = r"^(?i)([1-9]|1[0-2]) (AM|PM)\z"
     hour = F.regexp_extract(c, pattern, 1).try_cast("int")
     pm = F.upper(F.regexp_extract(c, pattern, 2)) == F.lit("PM")
     hour24 = (hour % 12) + F.when(pm, 12).otherwise(0)
@@ -107,7 +107,7 @@ def place_of(c: ColumnLike) -> Column:
     return F.get(F.split(_col(c), ", "), 0)
 
 
-DMY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
+DMY_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
 
 
 def dmy_to_key(c: ColumnLike) -> Column:
