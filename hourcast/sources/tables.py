@@ -59,6 +59,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when a scan yields fewer splits than slots.
+
+    CPU-heavy per-row work (page parsing) should use every core.  A large
+    table already arrives in many splits and is left alone, so its raw rows
+    are never shuffled; only a small table read as one or two splits is
+    redistributed round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 class Tables:
     """The tables of one data folder, read lazily with column projection."""
 
