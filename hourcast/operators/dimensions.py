@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.functions.text import dmy_to_key, is_key, key_to_int, normalize_name
+from hourcast.operators.sequence import assign_sequence
 from hourcast.sources.tables import bounded_broadcast
 
 # Upper bound on names a containment lookup turns into one expression.
@@ -82,16 +83,15 @@ def grow_dimension(
     """The dimension plus one member per new staged value (``new_members``).
 
     New ids continue after the largest id, in code-point order of the new
-    names; only ``name_col`` is set.  The set of new names is a vocabulary,
-    not data volume, so numbering it in one ordered pass is cheap.
+    names; only ``name_col`` is set.  Numbering uses the parallel dense
+    sequence, so even a large set of new names never meets in one task.
     """
     fresh = new_members(df, col, dim, id_col, name_col)
-    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_top")).withColumn("_k", F.lit(1))
-    numbered = fresh.withColumn("_r", F.row_number().over(Window.orderBy("_v"))).withColumn("_k", F.lit(1))
-    added = numbered.join(F.broadcast(top), "_k")
+    top = dim.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    numbered = assign_sequence(fresh, ["_v"], out="_id", start=int(top) + 1)
     others = [c for c in dim.columns if c not in (id_col, name_col)]
-    new_rows = added.select(
-        (F.col("_top") + F.col("_r")).cast(dim.schema[id_col].dataType).alias(id_col),
+    new_rows = numbered.select(
+        F.col("_id").cast(dim.schema[id_col].dataType).alias(id_col),
         *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in others],
         F.col("_v").alias(name_col),
     )

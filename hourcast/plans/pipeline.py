@@ -113,6 +113,8 @@ def refresh_marts(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Snapshot, merged hourly mart and merged daily mart (not yet written)."""
     snapshot = build_snapshot(facts, dims["provinces"], dims["calendar"], dims["weather_kinds"], dims["compass_points"], n=n)
+    if n is not None:
+        snapshot = snapshot.cache()
     small = n is not None
     hour = publish(upsert(hour_mart, snapshot_to_hour_rows(snapshot), HOUR_KEY, HOURLY_UPDATE_COLUMNS, source_is_small=small))
     day = publish(replace_by_key(day_mart, snapshot_to_day_rows(snapshot), DAY_KEY, source_is_small=small))

@@ -208,7 +208,9 @@ def merged_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart with the snapshot's province days replacing or adding whole rows."""
     t = Tables(spark, data_dir)
     mart = t("day_mart", *DAY_MART_COLUMNS)
-    days = snapshot_to_day_rows(snapshot_of(spark, data_dir))
+    # The snapshot is a bounded top-k; it is cached because the roll-up and
+    # the description it stamps both read it.
+    days = snapshot_to_day_rows(snapshot_of(spark, data_dir).cache())
     return publish(replace_by_key(mart, days, DAY_KEY, source_is_small=True)).select(*DAY_MART_COLUMNS)
 
 
