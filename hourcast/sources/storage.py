@@ -19,18 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared work folder: ``spark.checkpoint.dir``, else one under the warehouse folder.
 
-    The setting is only filled in when the session has none, and then with a
-    folder under ``spark.sql.warehouse.dir``, which a cluster keeps on shared
-    storage.
+    The checkpoint folder is only filled in when the session has none, and
+    then with a folder under ``spark.sql.warehouse.dir``, which a cluster
+    keeps on shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hourcast_work"
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
