@@ -458,3 +458,26 @@ __all__ = [
     "refresh_hourly_mart",
     "upsert_hourly_all_columns",
 ]
+
+
+# Hours in a forecast day.
+HOURS_PER_DAY = 24
+
+
+def hourly_mart_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and forecast day of the hourly mart: hours published, hours missing, first and last hour."""
+    mart = Tables(spark, data_dir)("hour_mart", "province", "forecast_date", "forecast_time")
+    return mart.groupBy("province", "forecast_date").agg(
+        F.count_distinct("forecast_time").alias("hours"),
+        (F.lit(HOURS_PER_DAY) - F.count_distinct("forecast_time")).cast("long").alias("missing"),
+        F.min("forecast_time").alias("first_hour"),
+        F.max("forecast_time").alias("last_hour"),
+    )
+
+
+HOURLY_MART_COVERAGE_SQL = """
+SELECT province, forecast_date, count(DISTINCT forecast_time) AS hours,
+       CAST(24 - count(DISTINCT forecast_time) AS BIGINT) AS missing,
+       min(forecast_time) AS first_hour, max(forecast_time) AS last_hour
+FROM hour_mart GROUP BY province, forecast_date
+"""
