@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.operators import versioning as V
-from hourcast.operators.marts import DAILY_MEANS, daily_rollup, most_common
+from hourcast.operators.marts import DAILY_MEANS, most_common
 from hourcast.sources.tables import BUSINESS_KEY, Tables
 
 KEY_COMPLETE_SQL = "province_id IS NOT NULL AND forecast_date IS NOT NULL AND forecast_time IS NOT NULL"

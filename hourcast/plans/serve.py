@@ -20,7 +20,6 @@ from hourcast.operators.marts import (
     HOURLY_UPDATE_COLUMNS,
     daily_rollup,
     global_mode_row,
-    latest_per_group,
     publish,
     replace_by_key,
     snapshot_to_day_rows,
@@ -445,20 +444,6 @@ FROM day_mart
 """
 
 
-__all__ = [
-    "backfill_daily_mart",
-    "build_forecast_snapshot",
-    "denormalize_current_facts",
-    "hourly_mart_changes",
-    "latest_per_group",
-    "most_common_description",
-    "newest_snapshot_rows",
-    "publish_marts",
-    "refresh_daily_mart",
-    "refresh_hourly_mart",
-    "upsert_hourly_all_columns",
-]
-
 
 # Hours in a forecast day.
 HOURS_PER_DAY = 24

@@ -37,9 +37,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def superseded_ids(facts: DataFrame) -> DataFrame:
-    """Ids of facts with a complete key and a higher id for the same key."""
+    """Ids (with their batch) of facts with a complete key and a higher id for the same key."""
     newest = F.max("id").over(Window.partitionBy(*BUSINESS_KEY))
-    return facts.withColumn("_newest", newest).filter(key_complete() & (F.col("id") < F.col("_newest"))).select("id")
+    flagged = facts.withColumn("_newest", newest).filter(key_complete() & (F.col("id") < F.col("_newest")))
+    return flagged.select("id", F.col("batch_id").cast("long").alias("batch_id"))
 
 
 def apply_fact_batch(spark: SparkSession, batch: DataFrame, store: str, epoch_id: int) -> None:
