@@ -122,3 +122,17 @@ def test_assign_sequence_dense(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k")).repartition(5)
     got = assign_sequence(df, ["k"]).orderBy("k").collect()
     assert [r.id for r in got] == list(range(1, 1001))
+
+
+def test_update_where_and_by_keys(spark):
+    from hourcast.operators.control import filter_sources, update_by_keys, update_where
+
+    cfg = spark.createDataFrame(
+        [(1, True, "PREPARED"), (2, False, "prepared "), (3, True, None)], "id long, flag boolean, status string"
+    )
+    moved = update_where(cfg, F.col("flag") & (F.col("status") == "PREPARED"), {"status": "CRAWLING"})
+    assert {r.id: r.status for r in moved.collect()} == {1: "CRAWLING", 2: "prepared ", 3: None}
+    keys = spark.createDataFrame([(2,), (2,)], "id long")
+    flagged = update_by_keys(cfg, keys, ["id"], {"flag": True})
+    assert {r.id: r.flag for r in flagged.collect()} == {1: True, 2: True, 3: True}
+    assert [r.id for r in filter_sources(cfg, enabled=False, status="PREPARED").collect()] == [2]
