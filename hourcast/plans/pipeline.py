@@ -7,8 +7,8 @@ a later stage must see a stored version or where lineage should be cut:
 2. hour rows extracted from the pages of enabled links, stitched per capture;
 3. staging rows: the 15 text fields, a series per capture, dense arrival ids;
 4. cleaning, with the description dimension grown and stored first;
-5. load: typed facts appended as a new batch with fresh ids, superseded
-   versions expired;
+5. load: typed facts appended as a new batch with fresh ids; superseded
+   versions expired for the keys the new and the newest stored batch touch;
 6. snapshot of the newest current facts, merged into the hourly mart and
    rolled up into the daily mart, both published.
 """
@@ -39,9 +39,8 @@ from hourcast.operators.marts import (
 from hourcast.operators.sequence import assign_sequence
 from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot
 from hourcast.plans import control
-from hourcast.operators.versioning import expire_superseded
 from hourcast.plans.landing import STAGING_COLUMNS
-from hourcast.plans.warehouse import FACT_COLUMNS
+from hourcast.plans.warehouse import FACT_COLUMNS, load_batch
 from hourcast.sources.storage import shared_root, write_table
 from hourcast.sources.tables import Tables, bounded_broadcast
 
@@ -163,8 +162,8 @@ def run_pipeline(
     batch, rejects = cleaned_to_facts(cleaned, int(top["i"]) + 1, int(top["b"]) + 1)
     write_table(rejects.select("id", "series", "province", "date_record", "forecast_date", "forecast_time", "reason"), "staging_rejects")
     # The stored newest batch may not be expired against older ones yet, so
-    # expiry runs over the whole history: one shuffle by business key.
-    loaded = expire_superseded(history.unionByName(batch))
+    # its keys are re-expired together with the keys of the new batch.
+    loaded = load_batch(history, batch, stale_batches=[int(top["b"])])
     facts = write_table(
         loaded.hint("rebalance", "forecast_date"), "forecast_facts", partition_by=["forecast_date"]
     ).select(*FACT_COLUMNS)

@@ -136,3 +136,18 @@ def test_update_where_and_by_keys(spark):
     flagged = update_by_keys(cfg, keys, ["id"], {"flag": True})
     assert {r.id: r.flag for r in flagged.collect()} == {1: True, 2: True, 3: True}
     assert [r.id for r in filter_sources(cfg, enabled=False, status="PREPARED").collect()] == [2]
+
+
+def test_load_batch_skips_replays_and_expires_touched_keys(spark):
+    from hourcast.plans.warehouse import load_batch
+
+    schema = "id long, batch_id long, province_id int, forecast_date int, forecast_time string, is_expired boolean"
+    history = spark.createDataFrame(
+        [(1, 1, 1, 20240101, "01:00", False), (2, 1, 1, 20240101, "02:00", False)], schema
+    )
+    incoming = spark.createDataFrame([(3, 2, 1, 20240101, "01:00", False), (4, 2, None, 20240101, "01:00", False)], schema)
+    once = load_batch(history, incoming)
+    got = {r.id: r.is_expired for r in once.collect()}
+    assert got == {1: True, 2: False, 3: False, 4: False}
+    twice = load_batch(once, incoming)
+    assert {r.id: r.is_expired for r in twice.collect()} == got
