@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 
 def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -29,8 +31,12 @@ def blank_to_null(c: ColumnLike) -> Column:
 
 
 def to_number(c: ColumnLike) -> Column:
-    """Text read as a double; blank or non-numeric text gives NULL (surrounding spaces allowed)."""
-    return F.trim(_col(c)).try_cast("double")
+    """Text read as a double; anything but a decimal number gives NULL (surrounding spaces allowed).
+
+    Words that a cast would take for numbers, such as NaN, Infinity or 5d, are text.
+    """
+    c = F.trim(_col(c))
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def to_decimal(c: ColumnLike, precision: int = 12, scale: int = 2) -> Column:
@@ -76,7 +82,7 @@ LENGTH_UNITS_TO_MM = {"mm": 1, "cm": 10, "dm": 100, "m": 1000}
 def length_to_mm(c: ColumnLike) -> Column:
     """'0.2 cm' gives 2.00 mm: the number before the first space times the unit's factor.
 
-    NULL input (no rain element) gives 0; an unknown unit or a non-number gives NULL.
+    NULL input (no rain element) gives 0; an unknown unit, a non-number or a length of 12 digits gives NULL.
     """
     c = F.trim(_col(c))
     number = F.split_part(c, F.lit(" "), F.lit(1)).try_cast("decimal(20,6)")
@@ -85,7 +91,7 @@ def length_to_mm(c: ColumnLike) -> Column:
     for name, mult in LENGTH_UNITS_TO_MM.items():
         cond = unit == F.lit(name)
         factor = F.when(cond, F.lit(mult)) if factor is None else factor.when(cond, F.lit(mult))
-    converted = (number * factor.cast("decimal(10,0)")).cast("decimal(12,2)")
+    converted = (number * factor.cast("decimal(10,0)")).try_cast("decimal(12,2)")
     return F.when(c.isNull(), F.lit(0).cast("decimal(12,2)")).otherwise(converted)
 
 
@@ -93,7 +99,7 @@ def split_wind(c: ColumnLike) -> tuple[Column, Column]:
     """Wind text 'NNE 12 km/h' as (direction 'NNE', speed 12.0); a missing word gives NULL."""
     parts = F.split(F.trim(_col(c)), " ")
     direction = F.nullif(F.get(parts, 0), F.lit(""))
-    speed = F.get(parts, 1).try_cast("double")
+    speed = to_number(F.get(parts, 1))
     return direction, speed
 
 

@@ -124,24 +124,23 @@ def run_pipeline(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime.datetime = DEFAULT_AS_OF,
-    strict_health: bool = False,
+    allow_unhealthy: bool = False,
 ) -> dict[str, DataFrame]:
     """Run every stage once over the tables of ``data_dir``; returns each written table read back.
 
-    With ``strict_health`` the run stops before doing anything when a crawl
-    configuration is unhealthy; otherwise the health report is written and
-    the run goes on.
+    The health report is written first.  The run stops there when a crawl
+    configuration is unhealthy, unless ``allow_unhealthy`` is set.
     """
     t = Tables(spark, data_dir)
     shared_root(spark)
     configs = t("crawl_configs", "id", "flag", "status")
-    if strict_health:
-        control.assert_healthy(configs)
     out: dict[str, DataFrame] = {"health": write_table(control.unhealthy_sources(configs).coalesce(1), "source_health")}
+    if not allow_unhealthy:
+        control.assert_healthy(configs)
 
     links = t("source_links", "id", "link", "flag")
     pages = t("forecast_pages", "page_id", "link_id", "captured_at", "day_offset", "html")
-    out["audit"] = write_table(control.crawl_audit_rows(links, pages).coalesce(1), "crawl_audit")
+    out["audit"] = write_table(control.crawl_audit_rows(links, pages), "crawl_audit")
     out["links"] = write_table(control.quarantine_links(links, pages), "source_links")
 
     enabled = t.dim("source_links", "id", "flag").filter(F.col("flag")).select(F.col("id").alias("link_id"))
@@ -149,7 +148,7 @@ def run_pipeline(
     out["staging"] = write_table(hour_rows_to_staging(rows), "staging_rows")
 
     kinds = write_table(
-        D.grow_dimension(out["staging"], "description", t("weather_kinds", "id", "name_vi", "name_en")).coalesce(1),
+        D.grow_dimension(C.drop_missing_keys(out["staging"]), "description", t("weather_kinds", "id", "name_vi", "name_en")).coalesce(1),
         "weather_kinds",
     )
     as_of_col = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -183,5 +182,8 @@ def run_pipeline(
 
 
 def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole chain from crawled pages to both published marts; returns the hourly mart."""
-    return run_pipeline(spark, data_dir)["hour_mart"]
+    """Run the whole chain from crawled pages to both published marts; returns the hourly mart.
+
+    Sources that the health check reports don't stop it: their pages are stored already.
+    """
+    return run_pipeline(spark, data_dir, allow_unhealthy=True)["hour_mart"]

@@ -477,11 +477,13 @@ FROM staging_rows GROUP BY series"""
 def clean_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaning script over the staging table.
 
-    The description dimension is grown and written first, so every id a
+    The description dimension is grown from the rows that have keys and written first, so every id a
     cleaned row refers to exists in a stored dimension version.
     """
     t = Tables(spark, data_dir)
-    kinds = grow_weather_kinds(spark, data_dir)
+    keyed = C.drop_missing_keys(t("staging_rows", "description", *C.KEY_TEXT))
+    known = t("weather_kinds", "id", "name_vi", "name_en")
+    kinds = write_table(D.grow_dimension(keyed, "description", known), "weather_kinds")
     cleaned = C.clean_staging(
         t("staging_rows"), t("provinces"), t("calendar", "date_key"), kinds, t("compass_points"), as_of_column()
     )

@@ -44,7 +44,9 @@ def superseded_ids(facts: DataFrame) -> DataFrame:
 
 
 def apply_fact_batch(spark: SparkSession, batch: DataFrame, store: str, epoch_id: int) -> None:
-    """Append the batches in ``batch`` not applied yet, then log the ids its keys make superseded.
+    """Append the facts in ``batch`` not stored yet, then log the ids its keys make superseded.
+
+    A load batch may arrive in any number of parts: what counts as stored is the fact's id.
 
     Expiry is recomputed for every key the micro-batch carries, fresh or
     already applied, so a micro-batch replayed after a failure between the
@@ -59,8 +61,9 @@ def apply_fact_batch(spark: SparkSession, batch: DataFrame, store: str, epoch_id
     fresh = incoming
     stored = read_if_exists(spark, facts_path)
     if stored is not None:
-        applied = bounded_broadcast(stored.select("batch_id").distinct())
-        fresh = incoming.join(applied, "batch_id", "left_anti")
+        batches = bounded_broadcast(incoming.select("batch_id").distinct())
+        applied = stored.join(batches, "batch_id", "left_semi").select("id")
+        fresh = incoming.join(applied, "id", "left_anti")
     fresh.write.mode("append").partitionBy("batch_id").parquet(facts_path)
     touched = incoming.filter(key_complete()).select(*BUSINESS_KEY).distinct()
     history = spark.read.parquet(facts_path).join(touched, BUSINESS_KEY, "left_semi")

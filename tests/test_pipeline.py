@@ -3,13 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.plans import pipeline
+from hourcast.plans import control, pipeline
 from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
 def run(spark):
-    return pipeline.run_pipeline(spark, data_dir("sf0.01"))
+    return pipeline.run_pipeline(spark, data_dir("sf0.01"), allow_unhealthy=True)
 
 
 def test_one_current_version_per_key(run):
@@ -41,3 +41,8 @@ def test_marts_keyed_and_published(run):
         mart = run[name]
         assert mart.groupBy(*key).count().filter("count > 1").count() == 0
         assert mart.filter(~F.col("is_available")).count() == 0
+
+
+def test_unhealthy_sources_stop_the_run(spark):
+    with pytest.raises(control.UnhealthySources):
+        pipeline.run_pipeline(spark, data_dir("sf0.001"))
