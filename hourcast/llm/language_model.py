@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from hourcast.llm.batches import bytes_of, slices
 from hourcast.sources.storage import write_table
 
-BLOCK_BYTES = 8 << 20
-RANGE_KEYS = 1_500_000
+BLOCK_BYTES = 4 << 20
+RANGE_KEYS = 500_000
 TUNING_SHARE = 8
 BUCKETS = 32
 STEPS = 8  # of a factor of two, to which probabilities are rounded while the mixture is learned
