@@ -408,7 +408,7 @@ def normalize_staged_names(spark: SparkSession, data_dir: str) -> DataFrame:
     aliases = D.alias_table(t("provinces"), ["name_vi", "name_en"], normalize_name).select(
         F.col("_alias"), F.lit(True).alias("_hit")
     )
-    joined = counts.join(F.broadcast(aliases), normalize_name("province") == F.col("_alias"), "left")
+    joined = counts.join(bounded_broadcast(aliases), normalize_name("province") == F.col("_alias"), "left")
     return joined.select(
         "province", normalize_name("province").alias("normalized"),
         F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"), "rows",
@@ -430,7 +430,7 @@ def new_description_values(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows")
     )
     aliases = D.alias_table(t("weather_kinds"), ["name_vi", "name_en"], F.lower).select("_alias")
-    return counts.join(F.broadcast(aliases), F.lower("description") == F.col("_alias"), "left_anti")
+    return counts.join(bounded_broadcast(aliases), F.lower("description") == F.col("_alias"), "left_anti")
 
 
 NEW_DESCRIPTION_VALUES_SQL = """
