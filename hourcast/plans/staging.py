@@ -16,7 +16,7 @@ from hourcast.operators import cleaning as C
 from hourcast.operators import dimensions as D
 from hourcast.operators import gaps as G
 from hourcast.sources.storage import write_table
-from hourcast.sources.tables import STAGED_FIELDS, Tables
+from hourcast.sources.tables import STAGED_FIELDS, Tables, bounded_broadcast
 
 # Run clock used when staged rows carry no capture stamp.
 DEFAULT_AS_OF = datetime.datetime(2024, 6, 1, 8, 30, 0)
