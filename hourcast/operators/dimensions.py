@@ -17,8 +17,8 @@ from hourcast.functions.text import dmy_to_key, is_key, key_to_int, normalize_na
 from hourcast.operators.sequence import assign_sequence
 from hourcast.sources.tables import bounded_broadcast
 
-# Upper bound on names a containment lookup turns into one expression.
-CONTAINS_ALIAS_LIMIT = 10_000
+# Up to this many names a containment lookup is one expression; beyond, a join on substrings.
+CONTAINS_ALIAS_LIMIT = 1_000
 
 
 def alias_table(dim: DataFrame, aliases: Sequence[str], normalize, id_col: str = "id") -> DataFrame:
@@ -103,34 +103,33 @@ def lookup_exact(df: DataFrame, col: str, dim: DataFrame, aliases: Sequence[str]
     return lookup_by_alias(df, col, dim, aliases, out, normalize=F.lower, id_col=id_col)
 
 
-def contains_lookup_expr(
-    value: Column, dim: DataFrame, aliases: Sequence[str], prefer: str = "lowest", id_col: str = "id"
-) -> Column:
-    """Expression: the id of the dimension member whose name is contained in ``value``, ignoring case.
+def contained_names(dim: DataFrame, aliases: Sequence[str], id_col: str = "id") -> DataFrame:
+    """(id, name) for every non-NULL alias of the dimension, names in lower case."""
+    names = dim.select(F.col(id_col).alias("id"), F.explode(F.array(*[F.col(a) for a in aliases])).alias("name"))
+    return names.filter(F.col("name").isNotNull()).withColumn("name", F.lower("name"))
+
+
+def contains_lookup_expr(value: Column, names: Sequence, prefer: str = "lowest") -> Column:
+    """Expression: the id of the name contained in ``value``, ignoring case, out of a short list of (id, name).
 
     ``prefer='lowest'`` takes the lowest id among containing members;
     ``prefer='longest'`` the longest contained name, ties to the lowest id.
-    The dimension is a fixed, size-checked table, so its names are turned
-    into one CASE expression evaluated inside the scan: no join and no shuffle.
     """
-    rows = (
-        dim.select(F.col(id_col).alias("id"), F.explode(F.array(*[F.col(a) for a in aliases])).alias("name"))
-        .filter(F.col("name").isNotNull())
-        .limit(CONTAINS_ALIAS_LIMIT + 1)
-        .collect()
-    )
-    if len(rows) > CONTAINS_ALIAS_LIMIT:
-        raise ValueError("dimension too large for a containment lookup expression")
-    if prefer == "longest":
-        order = sorted(rows, key=lambda r: (-len(r["name"]), r["id"]))
-    else:
-        order = sorted(rows, key=lambda r: (r["id"], r["name"]))
-    lowered = F.lower(value)
-    expr = None
-    for r in order:
-        cond = F.contains(lowered, F.lower(F.lit(r["name"])))
-        expr = F.when(cond, F.lit(r["id"])) if expr is None else expr.when(cond, F.lit(r["id"]))
-    return expr.otherwise(F.lit(None)) if expr is not None else F.lit(None)
+    order = sorted(names, key=lambda r: (-len(r["name"]) if prefer == "longest" else 0, r["id"], r["name"]))
+    return F.coalesce(F.lit(None), *[F.when(F.contains(F.lower(value), F.lit(r["name"])), F.lit(r["id"])) for r in order])
+
+
+def contained_ids(values: DataFrame, names: DataFrame, prefer: str = "lowest") -> DataFrame:
+    """(_v, _found) for the distinct texts ``_v`` that contain a name, for dimensions of any size.
+
+    Each text is cut into its substrings of the lengths that names have, and
+    these are joined with the names, so no text is compared with every name.
+    """
+    lengths = [r[0] for r in names.select(F.length("name")).distinct().collect()]
+    starts = values.distinct().select("_v", F.explode(F.sequence(F.lit(1), F.length("_v"))).alias("_s"))
+    pieces = starts.select("_v", F.explode(F.array(*[F.substring(F.lower("_v"), F.col("_s"), F.lit(n)) for n in lengths])).alias("name"))
+    rank = F.struct(-F.length("name") if prefer == "longest" else F.lit(0), F.col("id"))
+    return pieces.distinct().join(names, "name").groupBy("_v").agg(F.min_by("id", rank).alias("_found"))
 
 
 def lookup_by_substring(
@@ -142,9 +141,19 @@ def lookup_by_substring(
     prefer: str = "lowest",
     id_col: str = "id",
 ) -> DataFrame:
-    """Add ``out``: digits pass through as the id; else the containing member (``contains_lookup_expr``);
-    blank gives NULL."""
+    """Add ``out``: digits pass through as the id; else the member whose name the text contains; blank gives NULL.
+
+    A small dimension becomes one expression inside the scan; for a large one
+    the distinct texts are resolved by a join.
+    """
     v = F.col(col)
-    found = contains_lookup_expr(v, dim, aliases, prefer, id_col)
+    names = contained_names(dim, aliases, id_col)
+    short = names.limit(CONTAINS_ALIAS_LIMIT + 1).collect()
+    if len(short) <= CONTAINS_ALIAS_LIMIT:
+        found, drop = contains_lookup_expr(v, short, prefer), []
+    else:
+        texts = df.select(v.alias("_v")).filter((v != "") & ~is_key(v))
+        df = df.join(contained_ids(texts, names, prefer), v == F.col("_v"), "left")
+        found, drop = F.col("_found"), ["_v", "_found"]
     resolved = F.when(v.isNull() | (v == ""), F.lit(None)).when(is_key(v), key_to_int(v)).otherwise(found)
-    return df.withColumn(out, resolved.cast("int"))
+    return df.withColumn(out, resolved.cast("int")).drop(*drop)

@@ -95,13 +95,15 @@ def state_after_batch(history: DataFrame, batch: int | Column, batch_col: str =
     )
 
 
-def append_new_batches(facts: DataFrame, incoming: DataFrame, batch_col: str = "batch_id") -> DataFrame:
-    """Append incoming facts whose batch id the history does not hold yet.
+def retract_batch(facts: DataFrame, batch: int, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:
+    """The history without load batch ``batch``; of each key it held, the newest remaining fact is current again.
 
-    The batch ids present in the facts are the ledger of applied loads, so a
-    replayed batch is skipped.  The ledger is a distinct projection of one
-    column (one row per load run), broadcast after a size check.
+    Only the keys of that batch can change.  Their newest remaining ids are a
+    small table, broadcast after a size check, so the history is streamed past it.
     """
-    applied = bounded_broadcast(facts.select(batch_col).distinct())
-    fresh = incoming.join(applied, batch_col, "left_anti")
-    return facts.unionByName(fresh.withColumn("is_expired", F.lit(False)), allowMissingColumns=True)
+    remaining = facts.filter(F.col("batch_id") != batch)
+    held = facts.filter((F.col("batch_id") == batch) & key_complete(keys)).select(*keys).distinct()
+    newest = remaining.join(bounded_broadcast(held), list(keys), "left_semi").groupBy(*keys).agg(F.max("id").alias("_newest"))
+    marked = remaining.join(bounded_broadcast(newest), list(keys), "left")
+    expired = F.when(F.col("_newest").isNotNull(), F.col("id") < F.col("_newest")).otherwise(F.col("is_expired"))
+    return marked.withColumn("is_expired", expired).select(*facts.columns)

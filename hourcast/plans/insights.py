@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import versioning as V
 from hourcast.operators.marts import DAILY_MEANS, most_common
-from hourcast.sources.tables import BUSINESS_KEY, Tables
+from hourcast.sources.tables import BUSINESS_KEY, Tables, bounded_broadcast
 
 KEY_COMPLETE_SQL = "province_id IS NOT NULL AND forecast_date IS NOT NULL AND forecast_time IS NOT NULL"
 
@@ -281,3 +281,51 @@ def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return out.select(
         "province_id", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
+
+
+def wet_spells(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Unbroken runs of hours with rain per province, from the newest version of each forecast hour.
+
+    The rows ordered per province are one per forecast hour, so their number
+    grows with the calendar, not with the captures.
+    """
+    hour = F.regexp_extract("forecast_time", r"^([01][0-9]|2[0-3]):00\z", 1).try_cast("int")
+    current = V.latest_per_key(facts).filter(F.col("accumulation") > 0).withColumn("_h", hour).filter(F.col("_h").isNotNull())
+    days = bounded_broadcast(calendar.select(F.col("date_key").alias("forecast_date"), "full_date"))
+    timed = current.join(days, "forecast_date").select(
+        "province_id",
+        "accumulation",
+        F.expr("timestampadd(HOUR, _h, cast(full_date AS timestamp_ntz))").alias("_at"),
+        (F.unix_date("full_date") * 24 + F.col("_h")).alias("_n"),
+    )
+    order = Window.partitionBy("province_id").orderBy("_n")
+    runs = timed.withColumn("_run", F.col("_n") - F.row_number().over(order))
+    return runs.groupBy("province_id", "_run").agg(
+        F.min("_at").alias("starts_at"),
+        F.max("_at").alias("ends_at"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("accumulation").cast("decimal(22,2)").alias("rain"),
+    ).drop("_run")
+
+
+def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's unbroken stretches of rainy forecast hours, with their length and total rain."""
+    t = Tables(spark, data_dir)
+    return wet_spells(t("forecast_facts", "id", "accumulation", *BUSINESS_KEY), t("calendar", "date_key", "full_date"))
+
+
+RAIN_SPELLS_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY province_id, forecast_date, forecast_time ORDER BY id DESC) AS version
+  FROM forecast_facts
+  WHERE province_id IS NOT NULL AND forecast_date IS NOT NULL AND forecast_time IS NOT NULL
+), wet AS (
+  SELECT province_id, accumulation, full_date + to_hours(CAST(left(forecast_time, 2) AS INTEGER)) AS rainy_at
+  FROM ranked JOIN calendar ON date_key = forecast_date
+  WHERE version = 1 AND accumulation > 0 AND regexp_full_match(forecast_time, '([01][0-9]|2[0-3]):00')
+), runs AS (
+  SELECT *, rainy_at - to_hours(row_number() OVER (PARTITION BY province_id ORDER BY rainy_at)) AS run FROM wet
+)
+SELECT province_id, min(rainy_at) AS starts_at, max(rainy_at) AS ends_at, count(*) AS hours, CAST(sum(accumulation) AS DECIMAL(22, 2)) AS rain
+FROM runs GROUP BY province_id, run
+"""

@@ -80,11 +80,16 @@ def hour_rows_to_staging(rows: DataFrame) -> DataFrame:
     return numbered.select(*STAGING_COLUMNS)
 
 
-def cleaned_to_facts(cleaned: DataFrame, first_id: Column | int, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Cleaned rows as typed facts of one load batch with dense ids from ``first_id``; plus rejects."""
+def cleaned_to_facts(
+    cleaned: DataFrame, first_id: Column | int, batch_id: int, keep: tuple[str, ...] | list[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Cleaned rows as typed facts of one load batch with dense ids from ``first_id``; plus rejects.
+
+    ``keep=["staging_id"]`` adds the id of the staging row a fact came from.
+    """
     facts, rejects = C.to_fact_schema(cleaned)
     typed = facts.select(
-        F.col("id").alias("_staging_id"),
+        F.col("id").alias("staging_id"),
         "province_id",
         "time_record",
         F.col("date_record_key").alias("date_record"),
@@ -103,8 +108,8 @@ def cleaned_to_facts(cleaned: DataFrame, first_id: Column | int, batch_id: int)
         F.lit(False).alias("is_expired"),
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
-    numbered = assign_sequence(typed, ["_staging_id"], start=first_id)
-    return numbered.select(*FACT_COLUMNS), rejects
+    numbered = assign_sequence(typed, ["staging_id"], start=first_id)
+    return numbered.select(*FACT_COLUMNS, *keep), rejects
 
 
 def refresh_marts(
@@ -178,6 +183,7 @@ def run_pipeline(
     out["snapshot"] = write_table(snapshot.coalesce(1), "forecast_snapshot")
     out["hour_mart"] = write_table(hour, "hour_mart")
     out["day_mart"] = write_table(day, "day_mart")
+    snapshot.unpersist()
     return out
 
 

@@ -53,13 +53,4 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Append ``df`` to the Parquet table at ``path`` and return the whole table."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(target)

@@ -48,6 +48,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
+def arriving_files(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the Parquet files in ``folder``; all new files form one micro-batch unless limited."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

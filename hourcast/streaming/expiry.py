@@ -2,14 +2,13 @@
 
 The fact store is append-only:
 
-* ``<store>/facts``: fact rows, partitioned by ``batch_id``; a batch id
-  already present is never written again, which makes every batch idempotent
-  and the partition list the ledger of applied batches;
+* ``<store>/facts``: fact rows, partitioned by forecast date; a fact id
+  already present is never written again, which makes every batch idempotent;
 * ``<store>/expired``: ids found superseded, one partition per micro-batch.
 
 A fact is expired when it was stored expired or its id is in the expired log.
-A load batch arrives whole (in one file or micro-batch).  Each micro-batch
-recomputes expiry only for the business keys it touches, so
+Each micro-batch reads only the forecast dates it carries and recomputes
+expiry only for the business keys it touches, so
 a late batch with lower ids expires itself against newer facts, and a newer
 batch expires the older versions of its keys.
 """
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.operators.versioning import key_complete
-from hourcast.sources.tables import BUSINESS_KEY, bounded_broadcast
+from hourcast.sources.tables import BUSINESS_KEY, arriving_files
 
 EXPIRY_COLUMNS = ["id", "batch_id", *BUSINESS_KEY, "is_expired"]
 
@@ -36,6 +35,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) ->
         return None
 
 
+def on_dates_of(facts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored facts on the forecast dates of ``batch``: the scan skips every other date's partition.
+
+    The dates are collected; there are at most as many as days in the calendar.
+    """
+    dates = [r.forecast_date for r in batch.select("forecast_date").distinct().collect()]
+    known = F.col("forecast_date").isin([d for d in dates if d is not None])
+    return facts.filter(known | F.col("forecast_date").isNull() if None in dates else known)
+
+
 def superseded_ids(facts: DataFrame) -> DataFrame:
     """Ids (with their batch) of facts with a complete key and a higher id for the same key."""
     newest = F.max("id").over(Window.partitionBy(*BUSINESS_KEY))
@@ -61,12 +70,10 @@ def apply_fact_batch(spark: SparkSession, batch: DataFrame, store: str, epoch_id
     fresh = incoming
     stored = read_if_exists(spark, facts_path)
     if stored is not None:
-        batches = bounded_broadcast(incoming.select("batch_id").distinct())
-        applied = stored.join(batches, "batch_id", "left_semi").select("id")
-        fresh = incoming.join(applied, "id", "left_anti")
-    fresh.write.mode("append").partitionBy("batch_id").parquet(facts_path)
+        fresh = incoming.join(on_dates_of(stored, incoming).select("id"), "id", "left_anti")
+    fresh.write.mode("append").partitionBy("forecast_date").parquet(facts_path)
     touched = incoming.filter(key_complete()).select(*BUSINESS_KEY).distinct()
-    history = spark.read.parquet(facts_path).join(touched, BUSINESS_KEY, "left_semi")
+    history = on_dates_of(spark.read.parquet(facts_path), incoming).join(touched, BUSINESS_KEY, "left_semi")
     superseded_ids(history).withColumn("epoch", F.lit(epoch_id)).write.mode("append").partitionBy("epoch").parquet(
         expired_path
     )
@@ -74,10 +81,10 @@ def apply_fact_batch(spark: SparkSession, batch: DataFrame, store: str, epoch_id
 
 
 def start_fact_expiry(
-    spark: SparkSession, source: str, schema: str, store: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: str, store: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Apply every fact file that has arrived in ``source`` (``availableNow``) to the store."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = arriving_files(spark, source, schema, files_per_batch)
     return (
         stream.writeStream.foreachBatch(lambda df, epoch: apply_fact_batch(spark, df, store, epoch))
         .option("checkpointLocation", checkpoint)

@@ -1,5 +1,8 @@
 """No input row is lost: repeated landing lines, load batches that arrive in parts, odd values."""
 
+import datetime
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,9 @@ from hourcast.operators import cleaning, dimensions
 from hourcast.plans.control import unhealthy_sources
 from hourcast.plans.landing import ingest
 from hourcast.sources.storage import new_table_path
-from hourcast.streaming import expiry, landing
+from hourcast.sources.tables import STAGED_FIELDS, Tables
+from hourcast.streaming import expiry, landing, warehouse
+from tests.conftest import data_dir
 
 LINE = "Quan Mot, Hue;10:00:00;1-3-2024;11:00;1-3-2024;20;21;Sunny;N;5;60;3;10;0;0"
 
@@ -21,15 +26,23 @@ def test_repeated_lines_are_lines_of_their_own(spark):
     assert rejects.count() == 0
 
 
-def test_streamed_files_keep_repeated_lines_and_replays_count_once(spark):
-    root = new_table_path(spark, "landing_stream")
-    files = spark.createDataFrame([(f"{LINE}\n{LINE}\n", "a.csv")], "value string, file_name string")
-    files.write.partitionBy("file_name").text(f"{root}/in")
-    landing.start_landing_ingest(spark, f"{root}/in", f"{root}/rows", f"{root}/rejects", f"{root}/checkpoint").awaitTermination()
-    assert landing.staged_rows(spark, f"{root}/rows").count() == 2
-    lines = spark.createDataFrame([("a.csv", 1, LINE), ("a.csv", 2, LINE)], "file_name string, line_no int, line string")
-    landing._write_batch(f"{root}/rows", f"{root}/rejects")(lines, 0)
-    assert landing.staged_rows(spark, f"{root}/rows").count() == 2
+def test_a_plain_folder_is_read_once_per_file(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+
+    def run(checkpoint):
+        landing.start_landing_ingest(spark, str(folder), f"{out}/rows", f"{out}/rejects", f"{out}/{checkpoint}").awaitTermination()
+        return Counter(r.series for r in landing.staged_rows(spark, f"{out}/rows").collect())
+
+    with pytest.raises(FileNotFoundError):
+        run("first")
+    (folder / "Quan Mot, Huế_1.csv").write_text(f"\ufeff{LINE}\r\n{LINE}\nshort;line\n")
+    (folder / "notes.txt").write_text(LINE)
+    assert run("first") == {"Quan Mot, Huế_1": 2}
+    (folder / "b.csv").write_text(LINE)
+    assert run("first") == {"Quan Mot, Huế_1": 2, "b": 1}
+    assert spark.read.parquet(f"{out}/rejects").select("file_name", "reason").collect() == [("Quan Mot, Huế_1.csv", "fewer than 14 fields")]
+    assert run("second") == {"Quan Mot, Huế_1": 2, "b": 1}
 
 
 def test_a_load_batch_may_arrive_in_parts_and_again(spark):
@@ -67,3 +80,32 @@ def test_rows_without_keys_add_no_description(spark):
     kinds = spark.createDataFrame([(1, None, "Sunny")], "id int, name_vi string, name_en string")
     grown = dimensions.grow_dimension(cleaning.drop_missing_keys(rows), "description", kinds)
     assert {r.name_en for r in grown.collect()} == {"Sunny", "New sky"}
+
+
+def test_staging_rows_load_once_however_they_arrive(spark):
+    folder, store = data_dir("sf0.001"), new_table_path(spark, "refresh")
+    staging = Tables(spark, folder)("staging_rows", "id", *STAGED_FIELDS, "series")
+    series = [r.series for r in staging.select("series").distinct().orderBy("series").limit(4).collect()]
+    first, second = staging.filter(F.col("series").isin(series[:2])), staging.filter(F.col("series").isin(series[2:]))
+    lost = first.limit(1).withColumns({"id": F.lit(-1).cast("long"), "province": F.lit("Nowhere")})
+    warehouse.seed_store(spark, folder, store)
+    dims = warehouse.dimension_frames(spark, folder)
+    before = warehouse.current_facts(spark, store).count()
+    for part in (first.unionByName(lost), second, first.unionByName(second)):
+        warehouse.apply_staging_batch(spark, part, store, dims, datetime.datetime(2024, 6, 1))
+    facts = warehouse.current_facts(spark, store)
+    rejected = spark.read.parquet(f"{store}/rejects")
+    assert facts.count() - before + rejected.count() == first.count() + second.count() + 1
+    assert rejected.filter("id = -1").count() == 1
+    current = facts.filter("NOT is_expired AND province_id IS NOT NULL")
+    assert current.groupBy("province_id", "forecast_date", "forecast_time").count().filter("count > 1").count() == 0
+    assert facts.select("id").distinct().count() == facts.count()
+
+
+@pytest.mark.parametrize("prefer, found", [("lowest", 5), ("longest", 2007)])
+def test_containment_lookup_in_a_large_dimension(spark, prefer, found):
+    names = spark.range(2000, 14000).select("id", F.concat(F.lit("wind-"), F.col("id").cast("string")).alias("name"))
+    dim = names.union(spark.createDataFrame([(5, "IND")], "id long, name string"))
+    rows = spark.createDataFrame([("From Wind-2007 today",), ("calm",), ("12",), (None,), ("",)], "w string")
+    got = dimensions.lookup_by_substring(rows, "w", dim, ["name"], "wid", prefer=prefer)
+    assert {r.w: r.wid for r in got.collect()} == {"From Wind-2007 today": found, "calm": None, "12": 12, None: None, "": None}
