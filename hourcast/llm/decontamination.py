@@ -1,10 +1,11 @@
 """Find benchmark passages in documents, also with small changes.
 
-Benchmark items are cut into overlapping passages.  If a passage occurs in a document
-with at most k edits, the two share at least a certain number of q-grams (each
+A passage is any stretch of a benchmark item that has the given length.  If it occurs in a
+document with at most k edits, the two share at least a certain number of q-grams (each
 edit spoils at most q of them), and these lie on diagonals at most k apart.  So
-the shared q-grams are counted in overlapping bands of diagonals; bands that reach the
-number are regions to look at, and an alignment within the band decides.
+the q-grams that a document shares with an item are gathered in overlapping bands of
+diagonals; every stretch of the item that holds enough of a band's q-grams is looked at,
+and an alignment within the band decides.
 """
 
 from __future__ import annotations
@@ -51,93 +52,108 @@ def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """Overlapping passages of the benchmark items, and where each of their q-grams occurs."""
+    """Every stretch of ``length`` characters of the benchmark items (shorter items whole), and where each q-gram occurs."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], length: int, edits: float):
-        self.items, self.codes = [], []
-        for item, text in items:
-            codes = folded(text)
-            last = max(len(codes) - length, 0)
-            for start in sorted({*range(0, last, length // 2), last}):
-                part = codes[start : start + length]
-                if len(part) - Q + 1 > Q * int(edits * len(part)):
-                    self.items.append(item)
-                    self.codes.append(part)
-        self.lengths = np.array([len(x) for x in self.codes], int)
+        known = [(item, folded(text)) for item, text in items]
+        known = [(item, x) for item, x in known if min(len(x), length) - Q + 1 > Q * int(edits * min(len(x), length))]
+        self.items = [item for item, _ in known]
+        self.codes = np.concatenate([*(x for _, x in known), np.array([], np.uint32)])
+        self.sizes = np.array([len(x) for _, x in known], int)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.lengths = np.minimum(self.sizes, length)
         self.budgets = (edits * self.lengths).astype(int)
         self.needed = self.lengths - Q + 1 - Q * self.budgets
-        hashes = [grams(x) for x in self.codes]
+        hashes = [grams(x) for _, x in known]
         every = np.concatenate([*hashes, np.array([], np.uint64)])
         order = np.argsort(every, kind="stable")
         self.hashes = every[order]
-        self.passage = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])[order]
+        self.item = np.repeat(np.arange(len(hashes)), [len(x) for x in hashes])[order]
         self.offset = np.concatenate([*(np.arange(len(x)) for x in hashes), np.array([], int)]).astype(int)[order]
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
         self.width = int(self.budgets.max(initial=0)) + 1
 
-    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passages and bands (their first diagonals) that share enough q-grams with the text."""
+    def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Items, starts of stretches in them and bands (their first diagonals) that share enough q-grams with the text."""
+        nothing = (np.array([], int),) * 3
         hashes = grams(codes)
         at = np.flatnonzero(self.filter[hashes & np.uint64((1 << FILTER_BITS) - 1)])
         if len(at) < self.needed.min(initial=1 << 40):  # the grams of a match start at as many places
-            return np.array([], int), np.array([], int)
+            return nothing
         first = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - first
         at, first, count = at[count > 0], first[count > 0], count[count > 0]
         if not len(at):
-            return np.array([], int), np.array([], int)
+            return nothing
         hits = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        diagonal = np.repeat(at, count) - self.offset[hits] + self.lengths.max()
+        shift = int(self.sizes.max()) + self.width  # keeps diagonals and bands above zero
         # Bands are two widths wide and start at every width, so any k+1 diagonals lie in one of them.
-        band = diagonal // self.width
-        keys = (self.passage[hits].astype(np.int64) << 40) + band
-        keys, shared = np.unique(np.r_[keys, keys - 1], return_counts=True)
-        passage, band = (keys + 1 >> 40), (keys + 1 & (1 << 40) - 1) - 1
-        enough = shared >= self.needed[passage]
-        return passage[enough], band[enough] * self.width - self.lengths.max()
-
-    def align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage within its band, and where the best alignment ends."""
+        band = (np.repeat(at, count) - self.offset[hits] + shift) // self.width
+        keys = (self.item[hits].astype(np.int64) << 40) + band
+        keys, offset = np.r_[keys, keys - 1], np.tile(self.offset[hits], 2)
+        distinct, group, shared = np.unique(keys, return_inverse=True, return_counts=True)
+        enough = (shared >= self.needed[distinct >> 40])[group]
+        if not enough.any():
+            return nothing
+        group, offset = np.divmod(np.unique(group[enough] * shift + offset[enough]), shift)
+        item, band = distinct[group] >> 40, distinct[group] & (1 << 40) - 1
+        # Stretches whose first shared gram is this one start after the gram before, and early enough to hold it, but
+        # late enough to hold the last of the grams that they need.
+        last = np.arange(len(group)) + self.needed[item] - 1
+        whole = last < len(group)
+        last = np.minimum(last, len(group) - 1)
+        whole &= group[last] == group
+        after = np.where(np.r_[False, group[1:] == group[:-1]], np.r_[0, offset[:-1]] + 1, 0)
+        low = np.maximum(after, offset[last] - (self.lengths[item] - Q))
+        high = np.minimum(offset, self.sizes[item] - self.lengths[item])
+        count = np.where(whole, np.maximum(high - low + 1, 0), 0)
+        start = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        return np.repeat(item, count), start, np.repeat(band * self.width - shift, count)
+
+    def align(self, codes: np.ndarray, items: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fewest edits of each stretch within its band, and where the best alignment ends."""
         reach = 2 * self.width + 2 * self.width
-        longest = int(self.lengths[passages].max())
-        pattern = np.zeros((len(passages), longest), np.uint32)
-        for row, p in enumerate(passages):
-            pattern[row, : self.lengths[p]] = self.codes[p]
-        start = diagonals - self.width
+        lengths = self.lengths[items]
+        longest = int(lengths.max())
+        place = (self.begins[items] + starts)[:, None] + np.arange(longest)[None, :]
+        pattern = self.codes[np.minimum(place, len(self.codes) - 1)]
+        start = diagonals + starts - self.width
         index = start[:, None] + np.arange(longest + reach)[None, :]
         text = np.where((index >= 0) & (index < len(codes)), codes[np.clip(index, 0, len(codes) - 1)], 0xFFFFFFFF)
-        cost = np.zeros((len(passages), reach + 1), int)
-        steps = np.arange(reach + 1)
-        best = np.zeros(len(passages), int)
-        end = np.zeros(len(passages), int)
+        cost = np.zeros((len(items), reach + 1), np.int32)
+        steps = np.arange(reach, dtype=np.int32)
+        best = np.zeros(len(items), int)
+        end = np.zeros(len(items), int)
         for i in range(longest):
             replaced = cost[:, :reach] + (text[:, i : i + reach] != pattern[:, i : i + 1])
             deleted = cost[:, 1:] + 1
             row = np.minimum(replaced, deleted)
-            row = np.minimum.accumulate(row - steps[:reach], axis=1) + steps[:reach]  # characters added in the text
-            cost = np.concatenate([row, np.full((len(row), 1), 1 << 20)], axis=1)
-            done = self.lengths[passages] == i + 1
+            row = np.minimum.accumulate(row - steps, axis=1) + steps  # characters added in the text
+            cost[:, :reach], cost[:, reach] = row, 1 << 20
+            done = lengths == i + 1
             if done.any():
                 best[done] = row[done].min(axis=1)
                 end[done] = start[done] + i + 1 + row[done].argmin(axis=1)
         return best, end
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(item, start, end, edits) of the text's regions that match a passage, in code points."""
+        """(item, start, end, edits) of the text's regions that match a stretch of an item, in code points."""
         codes = folded(text)
-        passages, diagonals = self.regions(codes)
-        found: dict[int, list[tuple[int, int, int]]] = {}
-        for i in range(0, len(passages), 4096):
-            part = passages[i : i + 4096]
-            edits, ends = self.align(codes, part, diagonals[i : i + 4096])
-            for p, n, end in zip(part, edits, ends):
-                if n <= self.budgets[p]:
-                    found.setdefault(self.items[p], []).append((max(0, int(end - self.lengths[p])), min(int(end), len(codes)), int(n)))
+        items, starts, diagonals = self.regions(codes)
+        found: dict[int, set[tuple[int, int, int]]] = {}
+        for i in range(0, len(items), 4096):
+            part = items[i : i + 4096]
+            edits, ends = self.align(codes, part, starts[i : i + 4096], diagonals[i : i + 4096])
+            close = edits <= self.budgets[part]
+            begins = np.maximum(ends - self.lengths[part], 0)
+            ends = np.minimum(ends, len(codes))
+            for p, *region in zip(*(x[close].tolist() for x in (part, begins, ends, edits))):
+                found.setdefault(self.items[p], set()).add(tuple(region))
         return [(item, *region) for item, own in found.items() for region in _joined(own)]
 
 
-def _joined(regions: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def _joined(regions: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Overlapping regions as one, with the most edits of any."""
     out: list[tuple[int, int, int]] = []
     for start, end, edits in sorted(regions):
@@ -157,8 +173,8 @@ def _passages(items: tuple[tuple[int, str], ...], length: int, edits: float) ->
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits: float = 0.05) -> DataFrame:
     """doc_id, item_id, start_at, end_at and edits of every region of ``docs`` that matches a benchmark passage.
 
-    ``benchmark`` has item_id and text.  Its items are cut into passages of ``length`` characters
-    at half that distance; shorter items are one passage.  A region matches with at most ``edits``
+    ``benchmark`` has item_id and text.  Every ``length`` characters in a row of an item are a
+    passage, wherever they start; a shorter item is one passage.  A region matches with at most ``edits``
     times the passage's length of changed, missing or added characters; case (A-Z) and the kind of white space
     don't count.  Positions count characters from 0.  Passages so short that the bound says nothing
     (under about a dozen characters), null and empty texts match nothing; rows that repeat a

@@ -170,6 +170,15 @@ def test_passages_are_found_with_edits_and_ordinary_text_is_left_alone(spark):
     assert 3 in {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()}
 
 
+def test_excerpts_are_found_wherever_they_start_in_an_item(spark):
+    item = made_up_words(random.Random(4), 60)
+    changed = lambda x: x[:30] + "#" + x[31:50] + x[51:]
+    texts = [(i, "zq, wk: " + f(item[i : i + 80]) + " :kw ,qz") for i in range(0, 80) for f in (str, changed)]
+    docs = spark.createDataFrame([*texts, (900, item[:40] + "#" * 40 + item[80:110])], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert Counter(r.doc_id for r in found) == Counter(i for i, _ in texts)
+
+
 def labelled(spark, rng, bad):
     texts = [(i, (bad if i % 4 == 0 else lambda t: t)(made_up_words(rng, rng.randrange(60, 200)))) for i in range(600)]
     labels = [(i, int(i % 4 != 0), int(i % 4 == 0)) for i in range(600)]
