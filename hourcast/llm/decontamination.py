@@ -2,7 +2,7 @@
 
 A passage is any stretch of a benchmark item that has the given length.  If it occurs in a
 document with at most k edits, the two share at least a certain number of q-grams (each
-edit spoils at most q of them), and these lie on diagonals at most k apart.  So
+edit spoils at most q of them; short passages have shorter ones), and these lie on diagonals at most k apart.  So
 the q-grams that a document shares with an item are gathered in overlapping bands of
 diagonals; every stretch of the item that holds enough of a band's q-grams is looked at,
 and an alignment within the band decides.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from hourcast.llm.batches import make_rows
 
 Q = 12
+SHORTEST = 12
 FILTER_BITS = 22
 MAX_ITEMS_BYTES = 64 << 20
 
@@ -35,15 +36,20 @@ def folded(text: str) -> np.ndarray:
     return np.where(codes < 128, FOLD[np.minimum(codes, 127)], codes)
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of Q code points."""
-    n = len(codes) - Q + 1
+def grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``q`` code points."""
+    n = len(codes) - q + 1
     if n <= 0:
         return np.array([], np.uint64)
-    runs = [codes.astype(np.uint64)]
-    for step in (1, 2, 4):  # runs of 2, 4 and 8 from two runs of half the length
-        runs.append(_joint(runs[-1][:-step], runs[-1][step:]))
-    return _joint(runs[3][: -(Q - 8)], runs[2][8:])
+    runs, size = codes.astype(np.uint64), 1
+    while 2 * size <= q:  # each run from two runs of half the length
+        runs, size = _joint(runs[:-size], runs[size:]), 2 * size
+    return _joint(runs[:n], runs[q - size :]) if size < q else runs
+
+
+def gram_length(size: int, edits: float) -> int:
+    """The length of q-grams, Q at most, of which a passage of ``size`` characters keeps one at least whatever its edits spoil."""
+    return min(Q, size // (int(edits * size) + 1))
 
 
 def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -54,17 +60,16 @@ def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class Passages:
     """Every stretch of ``length`` characters of the benchmark items (shorter items whole), and where each q-gram occurs."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...], length: int, edits: float):
-        known = [(item, folded(text)) for item, text in items]
-        known = [(item, x) for item, x in known if min(len(x), length) - Q + 1 > Q * int(edits * min(len(x), length))]
+    def __init__(self, known: list[tuple[int, np.ndarray]], length: int, edits: float, q: int):
+        self.q = q
         self.items = [item for item, _ in known]
         self.codes = np.concatenate([*(x for _, x in known), np.array([], np.uint32)])
         self.sizes = np.array([len(x) for _, x in known], int)
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.lengths = np.minimum(self.sizes, length)
         self.budgets = (edits * self.lengths).astype(int)
-        self.needed = self.lengths - Q + 1 - Q * self.budgets
-        hashes = [grams(x) for _, x in known]
+        self.needed = self.lengths - q + 1 - q * self.budgets
+        hashes = [grams(x, q) for _, x in known]
         every = np.concatenate([*hashes, np.array([], np.uint64)])
         order = np.argsort(every, kind="stable")
         self.hashes = every[order]
@@ -77,7 +82,7 @@ class Passages:
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items, starts of stretches in them and bands (their first diagonals) that share enough q-grams with the text."""
         nothing = (np.array([], int),) * 3
-        hashes = grams(codes)
+        hashes = grams(codes, self.q)
         at = np.flatnonzero(self.filter[hashes & np.uint64((1 << FILTER_BITS) - 1)])
         if len(at) < self.needed.min(initial=1 << 40):  # the grams of a match start at as many places
             return nothing
@@ -105,7 +110,7 @@ class Passages:
         last = np.minimum(last, len(group) - 1)
         whole &= group[last] == group
         after = np.where(np.r_[False, group[1:] == group[:-1]], np.r_[0, offset[:-1]] + 1, 0)
-        low = np.maximum(after, offset[last] - (self.lengths[item] - Q))
+        low = np.maximum(after, offset[last] - (self.lengths[item] - self.q))
         high = np.minimum(offset, self.sizes[item] - self.lengths[item])
         count = np.where(whole, np.maximum(high - low + 1, 0), 0)
         start = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
@@ -137,9 +142,8 @@ class Passages:
                 end[done] = start[done] + i + 1 + row[done].argmin(axis=1)
         return best, end
 
-    def find(self, text: str) -> list[tuple[int, int, int, int]]:
+    def find(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of the text's regions that match a stretch of an item, in code points."""
-        codes = folded(text)
         items, starts, diagonals = self.regions(codes)
         found: dict[int, set[tuple[int, int, int]]] = {}
         for i in range(0, len(items), 4096):
@@ -165,9 +169,16 @@ def _joined(regions: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
 
 
 @lru_cache(maxsize=2)
-def _passages(items: tuple[tuple[int, str], ...], length: int, edits: float) -> Passages:
-    """Kept from task to task in a Python worker that Spark uses again."""
-    return Passages(items, length, edits)
+def _passages(items: tuple[tuple[int, str], ...], length: int, edits: float) -> list[Passages]:
+    """The items by the length of their q-grams; kept from task to task in a Python worker that Spark uses again."""
+    groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item, text in items:
+        codes = folded(text)
+        size = min(len(codes), length)
+        q = gram_length(size, edits)
+        if size >= SHORTEST and q:
+            groups.setdefault(q, []).append((item, codes))
+    return [Passages(known, length, edits, q) for q, known in groups.items()]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits: float = 0.05) -> DataFrame:
@@ -176,8 +187,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits
     ``benchmark`` has item_id and text.  Every ``length`` characters in a row of an item are a
     passage, wherever they start; a shorter item is one passage.  A region matches with at most ``edits``
     times the passage's length of changed, missing or added characters; case (A-Z) and the kind of white space
-    don't count.  Positions count characters from 0.  Passages so short that the bound says nothing
-    (under about a dozen characters), null and empty texts match nothing; rows that repeat a
+    don't count.  Positions count characters from 0.  Passages of under 12
+    characters, null and empty texts match nothing; rows that repeat a
     doc_id are each searched.  The benchmark is sent to every task, so one
     of more than 64 MB is refused.
     """
@@ -191,7 +202,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits
         known = _passages(items.value, length, edits)
         ids, out = batch.column("doc_id").to_pylist(), []
         for doc, text in zip(ids, batch.column("text").to_pylist()):
-            out.extend((doc, *x) for x in known.find(text or ""))
+            codes = folded(text or "")
+            out.extend((doc, *x) for part in known for x in part.find(codes))
         columns = list(zip(*out)) or [()] * 5
         return {n: pa.array(c, pa.int64()) for n, c in zip(("doc_id", "item_id", "start_at", "end_at", "edits"), columns)}
 

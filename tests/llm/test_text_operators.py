@@ -179,6 +179,15 @@ def test_excerpts_are_found_wherever_they_start_in_an_item(spark):
     assert Counter(r.doc_id for r in found) == Counter(i for i, _ in texts)
 
 
+def test_short_items_are_found_with_their_edits(spark):
+    items = [(n, made_up_words(random.Random(n), 9)[:n]) for n in range(12, 30)]
+    texts = [(n, "zq, wk: " + x + " :kw ,qz") for n, x in items]
+    texts += [(100 + n, "zq, wk: " + x[: n // 2] + "#" + x[n // 2 + 1 :] + " :kw ,qz") for n, x in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.doc_id % 100 == r.item_id} == {*range(12, 30), *range(120, 130)}
+
+
 def labelled(spark, rng, bad):
     texts = [(i, (bad if i % 4 == 0 else lambda t: t)(made_up_words(rng, rng.randrange(60, 200)))) for i in range(600)]
     labels = [(i, int(i % 4 != 0), int(i % 4 == 0)) for i in range(600)]
