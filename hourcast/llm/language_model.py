@@ -30,7 +30,6 @@ from hourcast.sources.storage import write_table
 
 BLOCK_BYTES = 4 << 20
 RANGE_KEYS = 500_000
-TUNING_SHARE = 8
 BUCKETS = 32
 STEPS = 8  # of a factor of two, to which probabilities are rounded while the mixture is learned
 # No word contains white space, so this stands for the end of a text, and for what precedes its first word.
@@ -262,23 +261,18 @@ def score_texts(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = rows.mapInArrow(lambda batches: _read_blocks(batches, folds, held_out), BLOCK_SCHEMA)
     blocks = write_table(blocks.withColumn("block", F.monotonically_increasing_id()), "text_blocks")
-    size = blocks.agg(F.sum("n_keys").alias("keys"), F.sum("n_learned").alias("tokens"), F.min("block").alias("first")).first()
+    size = blocks.agg(F.sum("n_keys").alias("keys"), F.sum("n_learned").alias("tokens")).first()
     n_ranges = max(1, math.ceil((size["keys"] or 0) / RANGE_KEYS))
     questions = blocks.mapInArrow(_ask(n_ranges), QUESTION_SCHEMA)
     answers = write_table(questions.groupBy("range_no").applyInArrow(_answer, ANSWER_SCHEMA), "word_counts")
     n_words = answers.agg(F.sum("n_words")).first()[0] or 0
     n_tokens = size["tokens"] or 0
 
-    tuning = (F.pmod(F.xxhash64("block"), F.lit(TUNING_SHARE)) == 0) | (F.col("block") == F.lit(size["first"]))
-    deleted = (
-        blocks.where(tuning)
-        .groupBy("block")
-        .cogroup(answers.where(tuning).groupBy("block"))
-        .applyInArrow(_deleted_counts(n_tokens), "bucket long, pair long, word long, n long")
-    )
+    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    deleted = met.applyInArrow(_deleted_counts(n_tokens), "bucket long, pair long, word long, n long")
     seen = deleted.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()  # bounded by the rounding
     mixture = Mixture.learn(n_tokens, n_words, [tuple(r) for r in seen])
-    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scores(mixture), SCORE_SCHEMA)
+    scored = met.applyInArrow(_scores(mixture), SCORE_SCHEMA)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

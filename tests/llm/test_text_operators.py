@@ -156,6 +156,17 @@ def test_language_model_base_matches_direct_counts_and_probabilities_add_up(docs
     assert abs(mixture.probability(np.full(3, 3), pair, word).sum() - 1) < 1e-9
 
 
+def test_language_model_scores_do_not_depend_on_how_rows_are_stored(spark):
+    rng = random.Random(8)
+    texts = [(i, made_up_words(rng, 40) if i % 5 else "ta ro mi " * 40) for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    one, many = (
+        {r.doc_id: r.score for r in language_model.score_texts(x, 7, 2).collect()}
+        for x in (docs.coalesce(1), docs.repartitionByRange(6, F.col("doc_id") % 5, "doc_id"))
+    )
+    assert all(abs(one[i] - many[i]) < 1e-6 for i, _ in texts)
+
+
 def test_passages_are_found_with_edits_and_ordinary_text_is_left_alone(spark):
     rng = random.Random(9)
     items = [(i, made_up_words(rng, 40)) for i in range(5)] + [(9, None), (10, "")]
