@@ -92,7 +92,12 @@ class Search:
         floor = self.floor
         if len(ids) >= self.k:
             lower = np.where(own, -np.inf, estimate - error)
-            floor = np.maximum(floor, np.partition(lower, -self.k, axis=0)[-self.k])
+            order = np.argsort(ids, kind="stable")
+            firsts = np.flatnonzero(np.r_[True, np.diff(ids[order]) != 0])
+            if len(firsts) < len(ids):  # rows of one id count once, with the best of them
+                lower = np.maximum.reduceat(lower[order], firsts, axis=0)
+            if len(lower) >= self.k:
+                floor = np.maximum(floor, np.partition(lower, -self.k, axis=0)[-self.k])
         candidate, query = np.nonzero((estimate + error >= floor[None, :]) & ~own)
         unit = _unit(vectors)
         cosine = np.concatenate(
@@ -104,6 +109,10 @@ class Search:
     def _merge(self, query: np.ndarray, cosine: np.ndarray, ids: np.ndarray) -> None:
         query, cosine = np.r_[self.queries, query], np.r_[self.cosines, cosine]
         ids = np.r_[self.candidates, ids]
+        order = np.lexsort((-cosine, ids, query))
+        query, cosine, ids = query[order], cosine[order], ids[order]
+        new = np.r_[True, (np.diff(query) != 0) | (np.diff(ids) != 0)][: len(query)]  # the best row of each id
+        query, cosine, ids = query[new], cosine[new], ids[new]
         order = np.lexsort((ids, -cosine, query))
         query, cosine, ids = query[order], cosine[order], ids[order]
         starts = np.searchsorted(query, query, side="left")

@@ -133,6 +133,21 @@ def test_nearest_matches_all_cosines(spark):
             assert found[q, k + 1].vec_id == i and abs(found[q, k + 1].score - unit[q] @ unit[i]) < 1e-9
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rng = np.random.default_rng(6)
+    sets = {0: rng.normal(size=(60, 16))}
+    data = [(first + i, v.tolist()) for first, x in sets.items() for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(data * 3, "vec_id long, embedding array<double>").coalesce(1)
+    found = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()}
+    expected = {}
+    for first, x in sets.items():
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        for q in range(0, len(x), 20):
+            best = [i for i in np.argsort(-(unit @ unit[q])) if i != q][:5]
+            expected |= {(first + q, k + 1): first + i for k, i in enumerate(best)}
+    assert found == expected
+
+
 def test_encoding_matches_tiktoken_and_decodes(docs, rows):
     tokens = bpe.read_ranks(bpe.default_vocabulary())
     known = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
