@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,21 +34,26 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch's rows, apart for each length of vector."""
+    lengths = pc.list_value_length(batch.column("embedding"))
+    for n in lengths.unique():
+        yield batch.filter(pc.equal(lengths, n))
+
+
 def usable_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(vec_id, embedding) of the rows that can be compared.
 
     Rows with a null id, or whose vector is null, all zero or holds a null or
-    non-finite component, are left out; so are vectors whose length isn't the most common one.
+    non-finite component, are left out.
     """
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("embedding"))
     infinity = F.lit(math.inf)
-    rows = rows.where(
+    return rows.where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < infinity))
         & F.exists("embedding", lambda x: x != 0)
     )
-    sizes = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.where(F.size("embedding") == (sizes[0]["n"] if sizes else 0))
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
@@ -55,12 +61,12 @@ def build_index(vectors: DataFrame) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = _matrix(batch.column("embedding"))
+            for part in _by_length(batch):
+                x = _matrix(part.column("embedding"))
                 turned = _unit(x) @ rotation(x.shape[1])
                 codes = np.packbits(turned > 0, axis=1)
                 agreement = np.abs(turned).sum(axis=1) / math.sqrt(x.shape[1])
-                arrays = [*batch.columns, pa.array(map(bytes, codes), pa.binary()), pa.array(agreement)]
+                arrays = [*part.columns, pa.array(map(bytes, codes), pa.binary()), pa.array(agreement)]
                 yield pa.RecordBatch.from_arrays(arrays, names=["vec_id", "embedding", "code", "agreement"])
 
     return vectors.mapInArrow(encode, "vec_id long, embedding array<double>, code binary, agreement double")
@@ -127,7 +133,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, deviations: floa
 
     ``queries`` and ``vectors`` have vec_id and embedding; a query's own id isn't a
     candidate.  Ties go to the smaller vec_id, and repeated rows of one vec_id count
-    as one candidate.  Rows that can't be compared take no part (see usable_vectors).
+    as one candidate, with the best score of any.  Only vectors of the query's length are
+    candidates.  Rows that can't be compared take no part (see usable_vectors).
     ``deviations`` widens the error bound: at 3, a neighbour is missed about once in
     a thousand times.  Queries are dealt into blocks of about ``block_rows``, and
     each block scans the index once, in parallel, sending on k rows a query from each task.
@@ -146,26 +153,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, deviations: floa
 
 def _search(index: DataFrame, queries: DataFrame, k: int, deviations: float) -> DataFrame:
     rows = queries.collect()  # one block, bounded by its number of rows
-    ids = np.array([r["vec_id"] for r in rows], np.int64)
-    sent = index.sparkSession.sparkContext.broadcast((ids, np.array([r["embedding"] for r in rows])))
+    asked: dict[int, list] = {}
+    for r in rows:
+        asked.setdefault(len(r["embedding"]), []).append(r)
+    blocks = [(np.array([r["vec_id"] for r in own], np.int64), np.array([r["embedding"] for r in own])) for own in asked.values()]
+    sent = index.sparkSession.sparkContext.broadcast(blocks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, vectors = sent.value
-        if not len(own):
-            return
-        search = Search(own, vectors, k, deviations)
+        searches = {vectors.shape[1]: Search(own, vectors, k, deviations) for own, vectors in sent.value}
         for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(start, BLOCK)
+            for part in (same.slice(i, BLOCK) for same in _by_length(batch) for i in range(0, same.num_rows, BLOCK)):
                 x = _matrix(part.column("embedding"))
-                if x.shape[1] != search.size:
+                search = searches.get(x.shape[1])
+                if search is None:
                     continue
                 codes = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(len(x), -1)
                 search.add(
                     part.column("vec_id").to_numpy(zero_copy_only=False), x, codes, part.column("agreement").to_numpy(zero_copy_only=False)
                 )
-        yield pa.RecordBatch.from_pydict(
-            {"query_id": own[search.queries], "vec_id": search.candidates, "score": search.cosines}
-        )
+        for search in searches.values():
+            yield pa.RecordBatch.from_pydict(
+                {"query_id": search.ids[search.queries], "vec_id": search.candidates, "score": search.cosines}
+            )
 
     return index.mapInArrow(scan, "query_id long, vec_id long, score double")

@@ -133,9 +133,9 @@ def test_nearest_matches_all_cosines(spark):
             assert found[q, k + 1].vec_id == i and abs(found[q, k + 1].score - unit[q] @ unit[i]) < 1e-9
 
 
-def test_repeated_vectors_take_one_place(spark):
+def test_repeated_vectors_take_one_place_and_each_length_is_searched(spark):
     rng = np.random.default_rng(6)
-    sets = {0: rng.normal(size=(60, 16))}
+    sets = {0: rng.normal(size=(60, 16)), 1000: rng.normal(size=(40, 8))}
     data = [(first + i, v.tolist()) for first, x in sets.items() for i, v in enumerate(x)]
     vectors = spark.createDataFrame(data * 3, "vec_id long, embedding array<double>").coalesce(1)
     found = {(r.query_id, r["rank"]): r.vec_id for r in nearest.nearest(vectors, vectors.where("vec_id % 20 = 0")).collect()}
