@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import (
+    alignment,
     bpe,
     decontamination,
     language_model,
@@ -84,3 +85,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold passages of benchmark items."""
     docs, items = read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_table(spark, data_dir, "benchmark")
     return decontamination.find_passages(docs, items)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are in all documents."""
+    aligned = alignment.align_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"), alignment.pieces_size())
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
