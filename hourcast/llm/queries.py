@@ -9,7 +9,9 @@ from hourcast.llm import (
     alignment,
     bpe,
     decontamination,
+    inner_product,
     language_model,
+    lexical,
     licences,
     line_dedup,
     nearest,
@@ -93,3 +95,15 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"), alignment.pieces_size())
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest whole-number inner product with every vector whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return inner_product.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    index = lexical.build_index(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return lexical.search_index(index, read_table(spark, data_dir, "benchmark"), k=10)
