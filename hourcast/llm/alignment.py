@@ -13,8 +13,8 @@ from __future__ import annotations
 import os
 import random
 import re
-import struct
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,24 +33,37 @@ PIECES = "piece_bpe_32k.model"
 
 # Neither tokenizer joins anything across a space between two visible characters.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-REMEMBERED_WORDS = 150_000
-LONGEST_REMEMBERED = 64
-WORDS_AT_ONCE = 50_000
+PART_CHARACTERS = 1 << 20
 LARGE_GROUP = 4096
 
-ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
+SLICE_BYTES = 2 << 20
+
+# A block's first row lists the block's pairs of ids and how many documents hold each; places count in that list.
+LINKS = "block long, places array<int>, place_times array<long>, block_pairs array<long>, block_docs array<long>"
+ALIGNED = f"n_a long, n_b long, n_groups long, n_links long, groups string, {LINKS}"
+
+
+def parts_of(text: str) -> list[str]:
+    """Cut a long text between words; each part but the first has lost the space before it.
+
+    Both sides have a token that ends there, so the parts can be aligned by themselves.
+    """
+    parts, start = [], 0
+    while cut := BETWEEN_WORDS.search(text, start + PART_CHARACTERS):
+        parts.append(text[start : cut.start()])
+        start = cut.end()
+    return [*parts, text[start:]] if text else []
 
 
 def cut_groups(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side lie before each byte at which a token of both ends, from 0 on."""
-    at_a = dict(zip(ends_a, range(1, len(ends_a) + 1)))
-    at_b = dict(zip(ends_b, range(1, len(ends_b) + 1)))
+    at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
     common = sorted(at_a.keys() & at_b.keys())
     return np.array([0, *map(at_a.__getitem__, common)]), np.array([0, *map(at_b.__getitem__, common)])
 
 
 class Aligner:
-    """Both tokenizers, with the pieces of every short word they met."""
+    """Both tokenizers, and what their ids stand for."""
 
     def __init__(self, ranked: list[bytes], pieces: bytes):
         ranks = {token: rank for rank, token in enumerate(ranked)}
@@ -60,43 +73,24 @@ class Aligner:
         self.lengths_a, self.lengths_b = (np.array([*map(len, x)]) for x in (ranked, self.bytes_b))
         # Each id as text, with what may follow it: more of its side, or the end of the side.
         self.names = [f"{i}{end}" for n, ends in ((len(ranked), ",|"), (len(self.bytes_b), ",;")) for end in ends for i in range(n)]
-        self.known: dict[str, bytes | None] = {}
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _packed(self, word: str, ids: list[int]) -> bytes | None:
-        """B's ids of a word, packed; nothing if their pieces aren't the word."""
-        return struct.pack(f"<{len(ids)}i", *ids) if b"".join([self.bytes_b[x] for x in ids]) == b" " + word.encode() else None
-
-    def align(self, texts: list[str]) -> list[tuple | None]:
-        """Each text's counts, groups and links; nothing for empty texts and those that B changes."""
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [BETWEEN_WORDS.split(x) for x in texts]
-        new = [w for w in {w for words in split for w in words} if w not in known]
-        for word, ids in zip(new, self.b.encode(new, num_threads=1)):
-            known[word] = self._packed(word, ids)
-        found = [self._align_text(words) if text else None for text, words in zip(texts, split)]
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED:
-                del known[word]
-        return found
-
-    def _align_text(self, words: list[str]) -> tuple | None:
-        b = [self.known[w] for w in words]
-        if None in b:
+    def align(self, text: str) -> tuple | None:
+        """The text's counts, groups and links; nothing if it is empty or B changes it."""
+        parts = [self._align_part(x) for x in parts_of(text)]
+        if None in parts or not parts:
             return None
-        # Both sides have a token that ends with each word, so a long text can be aligned in parts.
-        starts = range(0, len(words), WORDS_AT_ONCE)
-        parts = [self._align_words(words[i : i + WORDS_AT_ONCE], b[i : i + WORDS_AT_ONCE]) for i in starts]
         n_a, n_b, n_groups, n_links, groups, pairs, times = zip(*parts)
         return sum(n_a), sum(n_b), sum(n_groups), sum(n_links), ";".join(groups), b"".join(pairs), b"".join(times)
 
-    def _align_words(self, words: list[str], packed: list[bytes]) -> tuple:
-        a, b = np.array(self.encode_a(" " + " ".join(words)), np.int32), np.frombuffer(b"".join(packed), "<i4")
+    def _align_part(self, text: str) -> tuple | None:
+        ids = self.b.encode(text)
+        if b"".join([self.bytes_b[x] for x in ids]) != b" " + text.encode():
+            return None
+        a, b = np.array(self.encode_a(" " + text), np.int32), np.array(ids, np.int32)
         cut_a, cut_b = cut_groups(np.cumsum(self.lengths_a[a]).tolist(), np.cumsum(self.lengths_b[b]).tolist())
         pairs, times = self._links(a, b, cut_a, cut_b)
         return len(a), len(b), len(cut_a) - 1, int(times.sum()), self._text(a, b, cut_a, cut_b), pairs.tobytes(), times.tobytes()
@@ -133,10 +127,22 @@ def _aligner(ranked: tuple[bytes, ...], pieces: bytes) -> Aligner:
     return Aligner(list(ranked), pieces)
 
 
-def _arrays(parts: list[bytes], kind: str) -> pa.ListArray:
-    size = np.dtype(kind).itemsize
-    offsets = np.cumsum([0, *(len(x) // size for x in parts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(parts), kind))
+def _number_pairs(pairs: list[bytes], times: list[bytes]) -> dict[str, pa.Array]:
+    """The texts' links as positions in a list of their distinct pairs."""
+    owners = np.repeat(np.arange(len(pairs)), [len(x) // 8 for x in pairs])
+    distinct, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
+    both, inverse = np.unique(owners * max(len(distinct), 1) + place, return_inverse=True)
+    owners, place = np.divmod(both, max(len(distinct), 1))
+    times = np.bincount(inverse, np.frombuffer(b"".join(times), np.int64), len(both)).astype(np.int64)
+    offsets = np.searchsorted(owners, np.arange(len(pairs) + 1)).astype(np.int32)
+    rest = [None] * (len(pairs) - 1)
+    return {
+        "block": pa.array([random.getrandbits(63)] * len(pairs), pa.int64()),
+        "places": pa.ListArray.from_arrays(offsets, place.astype(np.int32)),
+        "place_times": pa.ListArray.from_arrays(offsets, times),
+        "block_pairs": pa.array([distinct, *rest], pa.list_(pa.int64())),
+        "block_docs": pa.array([np.bincount(place, minlength=len(distinct)), *rest], pa.list_(pa.int64())),
+    }
 
 
 def align_texts(docs: DataFrame, ranks: str | None = None, pieces: str | None = None, column: str = "text") -> DataFrame:
@@ -145,10 +151,9 @@ def align_texts(docs: DataFrame, ranks: str | None = None, pieces: str | None =
     ``ranks`` is the rank file of a byte-level BPE tokenizer (A) and ``pieces`` that of a sentencepiece model which
     puts a space before each text (B); by default both come from the folder TOKENIZER_DIR.  ``n_a``, ``n_b``
     and ``n_groups`` count tokens and groups.  ``groups`` lists the ids, as in "a1,a2|b1;a3|b2,b3".  ``n_links`` counts the pairs of
-    an A and a B token that share a group; ``pairs`` holds their ids as A * (size of B) + B, and ``times``
-    how often each occurs; a pair may come up in ``pairs`` more than once.
+    an A and a B token that share a group.  The other columns hold the links themselves, for rate_links.
 
-    A text that is null, empty or changed by a tokenizer has zeros, empty lists and an empty ``groups``.
+    A text that is null, empty or changed by tokenizer B has zeros, no links and an empty ``groups``.
     Columns of ``docs`` with one of these names are replaced.
     """
     folder = os.environ.get("TOKENIZER_DIR", "")
@@ -157,31 +162,13 @@ def align_texts(docs: DataFrame, ranks: str | None = None, pieces: str | None =
     sent = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def run(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        found = _aligner(*sent.value).align([x or "" for x in batch.column(column).to_pylist()])
+        aligner = _aligner(*sent.value)
+        found = [aligner.align(x or "") for x in batch.column(column).to_pylist()]
         *counts, groups, pairs, times = zip(*(x or (0, 0, 0, 0, "", b"", b"") for x in found))
         made = dict(zip(("n_a", "n_b", "n_groups", "n_links"), (pa.array(x, pa.int64()) for x in counts)))
-        return made | {"groups": pa.array(groups), "pairs": _arrays(pairs, "<i8"), "times": _arrays(times, "<i8")}
-
-    return add_columns(docs, column, ALIGNED, run)
-
+        return made | {"groups": pa.array(groups)} | _number_pairs(pairs, times)
 
-def _list_pairs(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    """Number a block's distinct pairs; its first row carries them and how many of its documents hold each."""
-    pairs = batch.column("pairs")
-    owners = np.repeat(np.arange(len(pairs)), np.diff(pairs.offsets.to_numpy()))
-    distinct, place = np.unique(pairs.flatten().to_numpy(), return_inverse=True)
-    both, inverse = np.unique(owners * max(len(distinct), 1) + place, return_inverse=True)
-    owners, place = np.divmod(both, max(len(distinct), 1))
-    times = np.bincount(inverse, batch.column("times").flatten().to_numpy(), len(both)).astype(np.int64)
-    offsets = np.searchsorted(owners, np.arange(len(pairs) + 1)).astype(np.int32)
-    rest = [None] * (len(pairs) - 1)
-    return {
-        "block": pa.array([random.getrandbits(63)] * len(pairs), pa.int64()),
-        "places": pa.ListArray.from_arrays(offsets, place.astype(np.int32)),
-        "place_times": pa.ListArray.from_arrays(offsets, times),
-        "block_pairs": pa.array([distinct, *rest], pa.list_(pa.int64())),
-        "block_docs": pa.array([np.bincount(place, minlength=len(distinct)), *rest], pa.list_(pa.int64())),
-    }
+    return add_columns(docs, column, ALIGNED, run, SLICE_BYTES)
 
 
 def _rate_links(docs: pa.Table, totals: pa.Table) -> pa.Table:
@@ -202,12 +189,11 @@ def _rate_links(docs: pa.Table, totals: pa.Table) -> pa.Table:
 def rate_links(aligned: DataFrame, pieces_size: int) -> DataFrame:
     """Rate every document's links by how many documents of ``aligned`` hold the same pair of ids.
 
-    ``aligned`` has ``pairs`` and ``times`` (see align_texts), which are left out of the result; ``pieces_size`` is the size of
-    vocabulary B.  ``count_sum`` adds up the documents of each link's pair.  ``n_best`` counts the links whose
-    pair no other pair of their A id exceeds.  Rows that repeat a document count as documents of their own.
+    ``aligned`` is what align_texts returns, with any columns but those of the links changed; these are left out of the
+    result.  ``pieces_size`` is the size of vocabulary B.  ``count_sum`` adds up the documents of each link's pair.  ``n_best``
+    counts the links whose pair no other pair of their A id exceeds.  Rows that repeat a document count as documents of their own.
     """
-    added = "block long, places array<int>, place_times array<long>, block_pairs array<long>, block_docs array<long>"
-    blocks = write_table(add_columns(aligned, "pairs", added, _list_pairs).drop("pairs", "times"), "linked_pairs")
+    blocks = write_table(aligned, "aligned_texts")
     lists = blocks.where(F.col("block_pairs").isNotNull())
     held = lists.select("block", F.explode(F.arrays_zip("block_pairs", "block_docs")).alias("x"))
     held = held.select("block", F.col("x.block_pairs").alias("pair"), F.col("x.block_docs").alias("n_docs"))

@@ -25,7 +25,7 @@ def bytes_of(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut ``batch`` so that each part has few rows and few bytes of ``column``, texts or lists of integers (one row at least)."""
     values = batch.column(column)
     lists = pa.types.is_list(values.type)
@@ -33,7 +33,7 @@ def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     sizes = pc.fill_null(pc.multiply(lengths, 4 if lists else 1), 0).to_pylist()
     start = total = 0
     for i, n in enumerate(sizes):
-        if i > start and (i - start >= SLICE_ROWS or total + n > SLICE_BYTES):
+        if i > start and (i - start >= SLICE_ROWS or total + n > most_bytes):
             yield batch.slice(start, i - start)
             start, total = i, 0
         total += n
@@ -46,6 +46,7 @@ def add_columns(
     column: str,
     added: str,
     function: Callable[[pa.RecordBatch], dict[str, pa.Array]],
+    most_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with the columns of the DDL string ``added``, computed from slices by ``function``.
 
@@ -58,7 +59,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, most_bytes):
                 made = function(part)
                 yield pa.RecordBatch.from_arrays(
                     [made[n] if n in made else part.column(n) for n in names], names=names
