@@ -9,7 +9,8 @@ Neither the counts nor the documents fit in one place.  Documents are read in bl
 block asks once for each distinct word and word pair that it holds; the questions are
 shuffled by ranges of hashes, each range adds up its counts and answers every block, and
 the answers meet the block again.  So a word costs the same however frequent it is, and
-what moves is a few bytes for each distinct pair of a block.
+what moves is a few bytes for each distinct pair of a block.  Most pairs occur in one block
+only; the answers leave them out, as the block knows their counts.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from hourcast.llm.batches import bytes_of, slices
 from hourcast.sources.storage import write_table
 
-BLOCK_BYTES = 4 << 20
-RANGE_KEYS = 500_000
+BLOCK_BYTES = 2 << 20
+RANGE_KEYS = 1_000_000
 BUCKETS = 32
 STEPS = 8  # of a factor of two, to which probabilities are rounded while the mixture is learned
 # No word contains white space, so this stands for the end of a text, and for what precedes its first word.
@@ -37,7 +38,7 @@ END = b"\n"
 
 BLOCK_SCHEMA = "doc_ids array<long>, held_out binary, lengths binary, words binary, tokens binary, n_keys long, n_learned long"
 QUESTION_SCHEMA = "block long, range_no long, keys binary, counts binary"
-ANSWER_SCHEMA = "block long, range_no long, totals binary, n_words long"
+ANSWER_SCHEMA = "block long, range_no long, differs binary, totals binary, n_words long"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -158,21 +159,44 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals = np.bincount(place, counts, len(distinct))
     n_words = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
     ends = np.cumsum([len(x) for x in keys])
-    answers = np.split(totals[place].astype("<u8"), ends[:-1])
+    both = zip(np.split(totals[place].astype("<u8"), ends[:-1]), np.split(counts, ends[:-1]))
+    new = [(np.packbits(total != own).tobytes(), pack(total[total != own])) for total, own in both]
     return pa.table(
         {
             "block": questions["block"],
             "range_no": questions["range_no"],
-            "totals": [pack(x) for x in answers],
+            "differs": [x for x, _ in new],
+            "totals": [x for _, x in new],
             "n_words": pa.array([n_words] + [0] * (len(keys) - 1), pa.int64()),
         }
     )
 
 
-def _meet(blocks: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray]:
-    order = np.argsort(answers["range_no"].to_numpy())
-    totals = answers["totals"].to_pylist()
-    return Block(blocks.to_pylist()[0]), np.concatenate([unpack(totals[i], "<u8") for i in order])
+def _attach(n_ranges: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The block with the totals of all its keys, in their order."""
+
+    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        block = Block(blocks.to_pylist()[0])
+        totals, at = block.counts().astype("<u8"), block.ranges(n_ranges)
+        for batch in answers.to_batches():
+            for k, differs, new in zip(*(batch.column(c).to_pylist() for c in ("range_no", "differs", "totals"))):
+                own = totals[at[k] : at[k + 1]]
+                own[np.unpackbits(np.frombuffer(differs, np.uint8), count=len(own)).view(bool)] = unpack(new, "<u8")
+        return blocks.append_column("totals", [[pack(totals)]])
+
+    return run
+
+
+def _each_block(function: Callable[[Block, np.ndarray], dict[str, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Call ``function`` with one block after the other and its keys' totals."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                yield pa.RecordBatch.from_pydict(function(Block(row), unpack(row["totals"], "<u8")))
+
+    return run
 
 
 def _bucket(before: np.ndarray) -> np.ndarray:
@@ -214,37 +238,35 @@ def _rounded(p: np.ndarray) -> np.ndarray:
     return np.where(p > 0, np.round(-STEPS * np.log2(np.maximum(p, 1e-300))), -1).astype(np.int64)
 
 
-def _deleted_counts(n_tokens: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _deleted_counts(n_tokens: int) -> Callable[[Block, np.ndarray], dict[str, np.ndarray]]:
     """How many tokens to learn from have which estimates once they are deleted from the counts themselves."""
 
-    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block, totals = _meet(blocks, answers)
+    def run(block: Block, totals: np.ndarray) -> dict[str, np.ndarray]:
         before, pair, word = (x[block.learned] - 1 for x in block.look_up(totals))
-        rows = np.c_[_bucket(before), _rounded(pair / np.maximum(before, 1)), _rounded(word / max(n_tokens - 1, 1))]
-        distinct, counts = np.unique(rows, axis=0, return_counts=True)
-        names = ("bucket", "pair", "word")
-        return pa.table({**{n: distinct[:, i] for i, n in enumerate(names)}, "n": counts.astype(np.int64)})
+        # The three values in one number: 63 doublings at most, in STEPS each, so ten bits hold a rounded estimate.
+        packed = _bucket(before) << 20
+        packed |= (_rounded(pair / np.maximum(before, 1)) + 1) << 10
+        packed |= _rounded(word / max(n_tokens - 1, 1)) + 1
+        distinct, counts = np.unique(packed, return_counts=True)
+        return {"bucket": distinct >> 20, "pair": (distinct >> 10 & 1023) - 1, "word": (distinct & 1023) - 1, "n": counts.astype(np.int64)}
 
     return run
 
 
-def _scores(mixture: Mixture) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block, totals = _meet(blocks, answers)
+def _scores(mixture: Mixture) -> Callable[[Block, np.ndarray], dict[str, np.ndarray]]:
+    def run(block: Block, totals: np.ndarray) -> dict[str, np.ndarray]:
         before, pair, word = block.look_up(totals)
         starts = np.cumsum(block.lengths) - block.lengths
         base = np.log10((word + 1) / (mixture.n_tokens + mixture.n_words + 1))
         score = np.log10(mixture.probability(before, pair, word))
-        return pa.table(
-            {
-                "doc_id": pa.array(block.ids, pa.int64()),
-                "held_out": pa.array(block.held_out),
-                "n_tokens": block.lengths.astype(np.int64),
-                "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
-                "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(score, starts),
-            }
-        )
+        return {
+            "doc_id": pa.array(block.ids, pa.int64()),
+            "held_out": pa.array(block.held_out),
+            "n_tokens": block.lengths.astype(np.int64),
+            "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+            "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(score, starts),
+        }
 
     return run
 
@@ -268,11 +290,13 @@ def score_texts(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
     n_words = answers.agg(F.sum("n_words")).first()[0] or 0
     n_tokens = size["tokens"] or 0
 
-    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    deleted = met.applyInArrow(_deleted_counts(n_tokens), "bucket long, pair long, word long, n long")
+    met = blocks.groupBy("block").cogroup(answers.drop("n_words").groupBy("block"))
+    counted = met.applyInArrow(_attach(n_ranges), f"{BLOCK_SCHEMA}, block long, totals binary")
+    counted = write_table(counted, "counted_blocks")  # read twice, shuffled once
+    deleted = counted.mapInArrow(_each_block(_deleted_counts(n_tokens)), "bucket long, pair long, word long, n long")
     seen = deleted.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()  # bounded by the rounding
     mixture = Mixture.learn(n_tokens, n_words, [tuple(r) for r in seen])
-    scored = met.applyInArrow(_scores(mixture), SCORE_SCHEMA)
+    scored = counted.mapInArrow(_each_block(_scores(mixture)), SCORE_SCHEMA)
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
