@@ -99,8 +99,15 @@ def grow_dimension(
 
 
 def lookup_exact(df: DataFrame, col: str, dim: DataFrame, aliases: Sequence[str], out: str, id_col: str = "id") -> DataFrame:
-    """Add ``out``: the lowest id with an alias equal to ``col`` ignoring case (spaces and accents matter)."""
-    return lookup_by_alias(df, col, dim, aliases, out, normalize=F.lower, id_col=id_col)
+    """Add ``out``: the lowest id with an alias equal to ``col`` ignoring case (spaces and accents matter).
+
+    Text that equals no alias but is the decimal text of a member's id gives that id, as ``new_members`` adds no member for it.
+    """
+    names = alias_table(dim, aliases, F.lower, id_col)
+    ids = dim.select(F.col(id_col).cast("string").alias("_alias"), F.col(id_col).alias("_id")).join(names, "_alias", "left_anti")
+    table = bounded_broadcast(names.unionByName(ids))
+    joined = df.join(table, F.lower(F.col(col)) == F.col("_alias"), "left")
+    return joined.withColumn(out, F.col("_id").cast("int")).drop("_alias", "_id")
 
 
 def contained_names(dim: DataFrame, aliases: Sequence[str], id_col: str = "id") -> DataFrame:

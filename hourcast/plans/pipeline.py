@@ -8,9 +8,9 @@ a later stage must see a stored version or where lineage should be cut:
 3. staging rows: the 15 text fields, a series per capture, dense arrival ids;
 4. cleaning, with the description dimension grown and stored first;
 5. load: typed facts appended as a new batch with fresh ids; superseded
-   versions expired for the keys the new and the newest stored batch touch;
+   versions expired on the forecast dates of the new and the newest stored batch;
 6. snapshot of the newest current facts, merged into the hourly mart and
-   rolled up into the daily mart, both published.
+   rolled up into the daily mart, both published, on the snapshot's dates.
 """
 
 from __future__ import annotations
@@ -25,23 +25,21 @@ from hourcast.operators import cleaning as C
 from hourcast.operators import dimensions as D
 from hourcast.operators.extraction import extract_hour_rows
 from hourcast.operators.marts import (
-    DAY_KEY,
     DAY_MART_COLUMNS,
-    HOUR_KEY,
     HOUR_MART_COLUMNS,
-    HOURLY_UPDATE_COLUMNS,
-    publish,
-    replace_by_key,
+    merge_days,
+    merge_hours,
     snapshot_to_day_rows,
     snapshot_to_hour_rows,
-    upsert,
+    unpublished,
 )
 from hourcast.operators.sequence import assign_sequence
 from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot
 from hourcast.plans import control
 from hourcast.plans.landing import STAGING_COLUMNS
 from hourcast.plans.warehouse import FACT_COLUMNS, load_batch
-from hourcast.sources.storage import shared_root, write_table
+from hourcast.sources.dated_tables import create_dated, merge_on_dates
+from hourcast.sources.storage import new_table_path, shared_root, write_table
 from hourcast.sources.tables import Tables, bounded_broadcast
 
 DEFAULT_AS_OF = datetime.datetime(2024, 6, 1, 8, 30, 0)
@@ -112,17 +110,24 @@ def cleaned_to_facts(
     return numbered.select(*FACT_COLUMNS, *keep), rejects
 
 
-def refresh_marts(
-    facts: DataFrame, dims: dict[str, DataFrame], hour_mart: DataFrame, day_mart: DataFrame, n: int | None = SNAPSHOT_ROWS
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Snapshot, merged hourly mart and merged daily mart (not yet written)."""
-    snapshot = build_snapshot(facts, dims["provinces"], dims["calendar"], dims["weather_kinds"], dims["compass_points"], n=n)
-    if n is not None:
-        snapshot = snapshot.cache()
-    small = n is not None
-    hour = publish(upsert(hour_mart, snapshot_to_hour_rows(snapshot), HOUR_KEY, HOURLY_UPDATE_COLUMNS, source_is_small=small))
-    day = publish(replace_by_key(day_mart, snapshot_to_day_rows(snapshot), DAY_KEY, source_is_small=small))
-    return snapshot, hour.select(*HOUR_MART_COLUMNS), day.select(*DAY_MART_COLUMNS)
+def refresh_marts(facts: DataFrame, dims: dict[str, DataFrame], store: str, n: int = SNAPSHOT_ROWS) -> DataFrame:
+    """Merge the newest ``n`` current facts into both marts stored by date in ``store``; returns them (cached)."""
+    spark = facts.sparkSession
+    snapshot = build_snapshot(facts, dims["provinces"], dims["calendar"], dims["weather_kinds"], dims["compass_points"], n=n).cache()
+    for name, columns, rows, merge in (
+        ("hour_mart", HOUR_MART_COLUMNS, snapshot_to_hour_rows(snapshot), merge_hours),
+        ("day_mart", DAY_MART_COLUMNS, snapshot_to_day_rows(snapshot), merge_days),
+    ):
+        mart = spark.read.parquet(f"{store}/{name}").select(*columns)
+        merge_on_dates(mart, f"{store}/{name}", rows, merge, also=unpublished())
+    return snapshot
+
+
+def store_warehouse(t: Tables, store: str) -> DataFrame:
+    """Store the facts and both marts of a data folder by forecast date, unless they are; returns the facts."""
+    create_dated(t("hour_mart", *HOUR_MART_COLUMNS), f"{store}/hour_mart")
+    create_dated(t("day_mart", *DAY_MART_COLUMNS), f"{store}/day_mart")
+    return create_dated(t("forecast_facts", *FACT_COLUMNS), f"{store}/forecast_facts")
 
 
 def run_pipeline(
@@ -130,11 +135,15 @@ def run_pipeline(
     data_dir: str,
     as_of: datetime.datetime = DEFAULT_AS_OF,
     allow_unhealthy: bool = False,
+    store: str | None = None,
 ) -> dict[str, DataFrame]:
     """Run every stage once over the tables of ``data_dir``; returns each written table read back.
 
     The health report is written first.  The run stops there when a crawl
     configuration is unhealthy, unless ``allow_unhealthy`` is set.
+
+    Facts and marts are kept by forecast date in the folder ``store``, a new one by default.  The first run fills
+    it from ``data_dir``; each run then reads and writes only the dates that it changes.
     """
     t = Tables(spark, data_dir)
     shared_root(spark)
@@ -161,16 +170,14 @@ def run_pipeline(
         out["staging"], t.dim("provinces"), t.dim("calendar", "date_key"), bounded_broadcast(kinds), t.dim("compass_points"), as_of_col
     )
 
-    history = t("forecast_facts", *FACT_COLUMNS)
+    store = store or new_table_path(spark, "warehouse")
+    history = store_warehouse(t, store)
     top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i"), F.coalesce(F.max("batch_id"), F.lit(0)).alias("b")).first()
     batch, rejects = cleaned_to_facts(cleaned, int(top["i"]) + 1, int(top["b"]) + 1)
     write_table(rejects.select("id", "series", "province", "date_record", "forecast_date", "forecast_time", "reason"), "staging_rejects")
-    # The stored newest batch may not be expired against older ones yet, so
-    # its keys are re-expired together with the keys of the new batch.
-    loaded = load_batch(history, batch, stale_batches=[int(top["b"])])
-    facts = write_table(
-        loaded.hint("rebalance", "forecast_date"), "forecast_facts", partition_by=["forecast_date"]
-    ).select(*FACT_COLUMNS)
+    # The stored newest batch may not be expired against older ones yet, so its dates are gone through as well.
+    newest = history.filter(F.col("batch_id") == int(top["b"]))
+    facts = load_batch(history, f"{store}/forecast_facts", batch, recheck=newest)
     out["facts"] = facts
 
     dims = {
@@ -179,10 +186,10 @@ def run_pipeline(
         "weather_kinds": bounded_broadcast(kinds.select("id", "name_vi")),
         "compass_points": t.dim("compass_points", "id", "name_vi"),
     }
-    snapshot, hour, day = refresh_marts(facts, dims, t("hour_mart", *HOUR_MART_COLUMNS), t("day_mart", *DAY_MART_COLUMNS))
+    snapshot = refresh_marts(facts, dims, store)
     out["snapshot"] = write_table(snapshot.coalesce(1), "forecast_snapshot")
-    out["hour_mart"] = write_table(hour, "hour_mart")
-    out["day_mart"] = write_table(day, "day_mart")
+    out["hour_mart"] = spark.read.parquet(f"{store}/hour_mart").select(*HOUR_MART_COLUMNS)
+    out["day_mart"] = spark.read.parquet(f"{store}/day_mart").select(*DAY_MART_COLUMNS)
     snapshot.unpersist()
     return out
 

@@ -17,17 +17,19 @@ from hourcast.operators.marts import (
     DAY_MART_COLUMNS,
     HOUR_KEY,
     HOUR_MART_COLUMNS,
-    HOURLY_UPDATE_COLUMNS,
     daily_rollup,
     global_mode_row,
+    merge_days,
+    merge_hours,
     publish,
-    replace_by_key,
     snapshot_to_day_rows,
     snapshot_to_hour_rows,
+    unpublished,
     upsert,
 )
 from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot, denormalize
-from hourcast.sources.storage import write_table
+from hourcast.sources.dated_tables import create_dated, merge_on_dates
+from hourcast.sources.storage import new_table_path, write_table
 from hourcast.sources.tables import BUSINESS_KEY, Tables
 
 FACT_READ = [
@@ -157,18 +159,22 @@ SELECT c.description, coalesce(c.n, 0) AS n FROM (SELECT 1 AS k) one LEFT JOIN c
 """
 
 
-def merged_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly mart with the snapshot merged in; stored precipitation is kept."""
-    t = Tables(spark, data_dir)
-    mart = t("hour_mart", *HOUR_MART_COLUMNS)
-    source = snapshot_to_hour_rows(snapshot_of(spark, data_dir))
-    merged = upsert(mart, source, HOUR_KEY, HOURLY_UPDATE_COLUMNS, source_is_small=True)
-    return publish(merged).select(*HOUR_MART_COLUMNS)
+def _stored_mart(spark: SparkSession, data_dir: str, name: str, columns: list[str], store: str | None) -> tuple[DataFrame, str]:
+    """The mart in the folder ``store``, or in a new folder; where none is stored yet, that of ``data_dir`` is."""
+    path = f"{store}/{name}" if store else new_table_path(spark, name)
+    return create_dated(Tables(spark, data_dir)(name, *columns), path), path
 
 
-def refresh_hourly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the snapshot into the hourly mart, publish every row, write and read back."""
-    return write_table(merged_hourly_mart(spark, data_dir), "hour_mart")
+def refresh_hourly_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the snapshot into the hourly mart and publish every row.
+
+    The mart is stored by forecast date, in the folder ``store`` if given.  Only the snapshot's dates are read and
+    written, with those that still hold an unpublished row.
+    """
+    mart, path = _stored_mart(spark, data_dir, "hour_mart", HOUR_MART_COLUMNS, store)
+    # The snapshot is a bounded top-k; it is cached because its dates are needed before it is merged.
+    hours = snapshot_to_hour_rows(snapshot_of(spark, data_dir)).cache()
+    return merge_on_dates(mart, path, hours, merge_hours, also=unpublished())
 
 
 HOUR_SOURCE_CTE = """
@@ -194,7 +200,7 @@ SELECT coalesce(s.province_name, m.province) AS province,
        CASE WHEN s.id IS NOT NULL THEN s.humidity ELSE m.humidity END AS humidity,
        CASE WHEN s.id IS NOT NULL THEN s.uv_index ELSE m.uv_index END AS uv_index,
        CASE WHEN s.id IS NOT NULL THEN s.cloud_cover ELSE m.cloud_cover END AS cloud_cover,
-       CASE WHEN m.province IS NOT NULL THEN m.precipitation ELSE s.precipitation END AS precipitation,
+       CASE WHEN s.id IS NOT NULL THEN s.precipitation ELSE m.precipitation END AS precipitation,
        CASE WHEN s.id IS NOT NULL THEN s.accumulation ELSE m.accumulation END AS accumulation,
        true AS is_available
 FROM hour_mart m
@@ -203,19 +209,12 @@ FULL OUTER JOIN src s
 """
 
 
-def merged_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily mart with the snapshot's province days replacing or adding whole rows."""
-    t = Tables(spark, data_dir)
-    mart = t("day_mart", *DAY_MART_COLUMNS)
-    # The snapshot is a bounded top-k; it is cached because the roll-up and
-    # the description it stamps both read it.
-    days = snapshot_to_day_rows(snapshot_of(spark, data_dir).cache())
-    return publish(replace_by_key(mart, days, DAY_KEY, source_is_small=True)).select(*DAY_MART_COLUMNS)
-
-
-def refresh_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the snapshot up to province days, merge into the daily mart, publish, write and read back."""
-    return write_table(merged_daily_mart(spark, data_dir), "day_mart")
+def refresh_daily_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Roll the snapshot up to province days, merge them into the daily mart and publish every row (see refresh_hourly_mart)."""
+    mart, path = _stored_mart(spark, data_dir, "day_mart", DAY_MART_COLUMNS, store)
+    # The roll-up and the description that it stamps both read the snapshot.
+    days = snapshot_to_day_rows(snapshot_of(spark, data_dir).cache()).cache()
+    return merge_on_dates(mart, path, days, merge_days, also=unpublished())
 
 
 REFRESH_DAILY_MART_SQL = f"""

@@ -169,7 +169,7 @@ GROW_WEATHER_KINDS_SQL = f"WITH {GROWN_KINDS_SQL} SELECT * FROM grown"
 
 
 def resolve_description_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptions to ids of the grown dimension, matching either name ignoring case."""
+    """Descriptions to ids of the grown dimension: by either name ignoring case, else as the text of an id."""
     kinds = grow_weather_kinds(spark, data_dir)
     df = D.lookup_exact(_staging(spark, data_dir, "id", "description"), "description", kinds, ["name_vi", "name_en"], "description_id")
     return df.select("id", "description_id")
@@ -181,7 +181,9 @@ WITH {GROWN_KINDS_SQL}, a AS (
   FROM (SELECT id, name_vi AS n FROM grown UNION ALL SELECT id, name_en FROM grown)
   WHERE n IS NOT NULL GROUP BY lower(n)
 )
-SELECT s.id, a.did AS description_id FROM staging_rows s LEFT JOIN a ON lower(s.description) = a.alias
+SELECT s.id, coalesce(a.did, w.id) AS description_id
+FROM staging_rows s LEFT JOIN a ON lower(s.description) = a.alias
+LEFT JOIN weather_kinds w ON s.description = CAST(w.id AS VARCHAR)
 """
 
 

@@ -15,36 +15,17 @@ batch expires the older versions of its keys.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hourcast.operators.versioning import key_complete
+from hourcast.sources.dated_tables import on_dates_of, read_if_exists
 from hourcast.sources.tables import BUSINESS_KEY, arriving_files
 
 EXPIRY_COLUMNS = ["id", "batch_id", *BUSINESS_KEY, "is_expired"]
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
-    try:
-        reader = spark.read.schema(schema) if schema else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def on_dates_of(facts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored facts on the forecast dates of ``batch``: the scan skips every other date's partition.
-
-    The dates are collected; there are at most as many as days in the calendar.
-    """
-    dates = [r.forecast_date for r in batch.select("forecast_date").distinct().collect()]
-    known = F.col("forecast_date").isin([d for d in dates if d is not None])
-    return facts.filter(known | F.col("forecast_date").isNull() if None in dates else known)
-
-
 def superseded_ids(facts: DataFrame) -> DataFrame:
     """Ids (with their batch) of facts with a complete key and a higher id for the same key."""
     newest = F.max("id").over(Window.partitionBy(*BUSINESS_KEY))

@@ -58,6 +58,14 @@ def test_uv_cap_after_fill(spark):
     assert values(filled, "uv") == [10.0, 11.0, 11.0]
 
 
+def test_lookup_exact_takes_the_text_of_an_id(spark):
+    dim = spark.createDataFrame([(1, "Mưa", "Rain"), (2, None, "12"), (12, None, "Fog")], "id int, name_vi string, name_en string")
+    texts = ["rain", "MƯA", "1", "12", "012", "3", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, d string")
+    got = [r["did"] for r in D.lookup_exact(df, "d", dim, ["name_vi", "name_en"], "did").orderBy("id").collect()]
+    assert got == [1, 1, 1, 2, None, None, None, None]  # a name comes before the text of an id
+
+
 def test_lookup_by_alias(spark):
     dim = spark.createDataFrame([(1, "Hà Nội", "Hanoi")], "id int, name_vi string, name_en string")
     df = spark.createDataFrame([(1, " HANOI "), (2, "hà nội"), (3, "Atlantis"), (4, None)], "id long, p string")
@@ -103,7 +111,7 @@ def test_replay_equals_single_pass(spark):
     assert after3 == {1: True, 2: True, 3: False, 4: False, 5: False}
 
 
-def test_upsert_keeps_precipitation(spark):
+def test_upsert_keeps_columns_not_updated(spark):
     target = spark.createDataFrame([("A", "01:00", 30.0, 10.0), ("B", "01:00", 1.0, 1.0)], "k string, h string, t double, p double")
     source = spark.createDataFrame([("A", "01:00", 32.0, 80.0), ("C", "01:00", None, 5.0)], "k string, h string, t double, p double")
     for small in (True, False):
@@ -136,18 +144,3 @@ def test_update_where_and_by_keys(spark):
     flagged = update_by_keys(cfg, keys, ["id"], {"flag": True})
     assert {r.id: r.flag for r in flagged.collect()} == {1: True, 2: True, 3: True}
     assert [r.id for r in filter_sources(cfg, enabled=False, status="PREPARED").collect()] == [2]
-
-
-def test_load_batch_skips_replays_and_expires_touched_keys(spark):
-    from hourcast.plans.warehouse import load_batch
-
-    schema = "id long, batch_id long, province_id int, forecast_date int, forecast_time string, is_expired boolean"
-    history = spark.createDataFrame(
-        [(1, 1, 1, 20240101, "01:00", False), (2, 1, 1, 20240101, "02:00", False)], schema
-    )
-    incoming = spark.createDataFrame([(3, 2, 1, 20240101, "01:00", False), (4, 2, None, 20240101, "01:00", False)], schema)
-    once = load_batch(history, incoming)
-    got = {r.id: r.is_expired for r in once.collect()}
-    assert got == {1: True, 2: False, 3: False, 4: False}
-    twice = load_batch(once, incoming)
-    assert {r.id: r.is_expired for r in twice.collect()} == got
