@@ -38,7 +38,7 @@ from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot
 from hourcast.plans import control
 from hourcast.plans.landing import STAGING_COLUMNS
 from hourcast.plans.warehouse import FACT_COLUMNS, load_batch
-from hourcast.sources.dated_tables import create_dated, merge_on_dates
+from hourcast.sources.dated_tables import merge_on_dates, stored_or
 from hourcast.sources.storage import new_table_path, shared_root, write_table
 from hourcast.sources.tables import Tables, bounded_broadcast
 
@@ -110,24 +110,20 @@ def cleaned_to_facts(
     return numbered.select(*FACT_COLUMNS, *keep), rejects
 
 
-def refresh_marts(facts: DataFrame, dims: dict[str, DataFrame], store: str, n: int = SNAPSHOT_ROWS) -> DataFrame:
-    """Merge the newest ``n`` current facts into both marts stored by date in ``store``; returns them (cached)."""
-    spark = facts.sparkSession
-    snapshot = build_snapshot(facts, dims["provinces"], dims["calendar"], dims["weather_kinds"], dims["compass_points"], n=n).cache()
-    for name, columns, rows, merge in (
-        ("hour_mart", HOUR_MART_COLUMNS, snapshot_to_hour_rows(snapshot), merge_hours),
-        ("day_mart", DAY_MART_COLUMNS, snapshot_to_day_rows(snapshot), merge_days),
-    ):
-        mart = spark.read.parquet(f"{store}/{name}").select(*columns)
-        merge_on_dates(mart, f"{store}/{name}", rows, merge, also=unpublished())
-    return snapshot
-
+def refresh_marts(
+    facts: DataFrame, dims: dict[str, DataFrame], hour_mart: DataFrame, day_mart: DataFrame, store: str, n: int = SNAPSHOT_ROWS
+) -> dict[str, DataFrame]:
+    """Merge the newest ``n`` current facts into both marts, kept by date in ``store``; returns them and the snapshot (cached).
 
-def store_warehouse(t: Tables, store: str) -> DataFrame:
-    """Store the facts and both marts of a data folder by forecast date, unless they are; returns the facts."""
-    create_dated(t("hour_mart", *HOUR_MART_COLUMNS), f"{store}/hour_mart")
-    create_dated(t("day_mart", *DAY_MART_COLUMNS), f"{store}/day_mart")
-    return create_dated(t("forecast_facts", *FACT_COLUMNS), f"{store}/forecast_facts")
+    Where ``store`` holds no marts yet, ``hour_mart`` and ``day_mart`` are merged with and become the first ones.
+    """
+    snapshot = build_snapshot(facts, dims["provinces"], dims["calendar"], dims["weather_kinds"], dims["compass_points"], n=n).cache()
+    hours, days = snapshot_to_hour_rows(snapshot), snapshot_to_day_rows(snapshot)
+    return {
+        "snapshot": snapshot,
+        "hour_mart": merge_on_dates(hour_mart, f"{store}/hour_mart", hours, merge_hours, unpublished()),
+        "day_mart": merge_on_dates(day_mart, f"{store}/day_mart", days, merge_days, unpublished()),
+    }
 
 
 def run_pipeline(
@@ -143,7 +139,7 @@ def run_pipeline(
     configuration is unhealthy, unless ``allow_unhealthy`` is set.
 
     Facts and marts are kept by forecast date in the folder ``store``, a new one by default.  The first run fills
-    it from ``data_dir``; each run then reads and writes only the dates that it changes.
+    it from ``data_dir``; later ones read and write only the dates that they change.
     """
     t = Tables(spark, data_dir)
     shared_root(spark)
@@ -171,7 +167,7 @@ def run_pipeline(
     )
 
     store = store or new_table_path(spark, "warehouse")
-    history = store_warehouse(t, store)
+    history = stored_or(t("forecast_facts", *FACT_COLUMNS), f"{store}/forecast_facts")
     top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i"), F.coalesce(F.max("batch_id"), F.lit(0)).alias("b")).first()
     batch, rejects = cleaned_to_facts(cleaned, int(top["i"]) + 1, int(top["b"]) + 1)
     write_table(rejects.select("id", "series", "province", "date_record", "forecast_date", "forecast_time", "reason"), "staging_rejects")
@@ -186,10 +182,9 @@ def run_pipeline(
         "weather_kinds": bounded_broadcast(kinds.select("id", "name_vi")),
         "compass_points": t.dim("compass_points", "id", "name_vi"),
     }
-    snapshot = refresh_marts(facts, dims, store)
-    out["snapshot"] = write_table(snapshot.coalesce(1), "forecast_snapshot")
-    out["hour_mart"] = spark.read.parquet(f"{store}/hour_mart").select(*HOUR_MART_COLUMNS)
-    out["day_mart"] = spark.read.parquet(f"{store}/day_mart").select(*DAY_MART_COLUMNS)
+    marts = refresh_marts(facts, dims, t("hour_mart", *HOUR_MART_COLUMNS), t("day_mart", *DAY_MART_COLUMNS), store)
+    snapshot = marts["snapshot"]
+    out |= marts | {"snapshot": write_table(snapshot.coalesce(1), "forecast_snapshot")}
     snapshot.unpersist()
     return out
 

@@ -28,7 +28,7 @@ from hourcast.operators.marts import (
     upsert,
 )
 from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot, denormalize
-from hourcast.sources.dated_tables import create_dated, merge_on_dates
+from hourcast.sources.dated_tables import merge_on_dates
 from hourcast.sources.storage import new_table_path, write_table
 from hourcast.sources.tables import BUSINESS_KEY, Tables
 
@@ -159,21 +159,16 @@ SELECT c.description, coalesce(c.n, 0) AS n FROM (SELECT 1 AS k) one LEFT JOIN c
 """
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, name: str, columns: list[str], store: str | None) -> tuple[DataFrame, str]:
-    """The mart in the folder ``store``, or in a new folder; where none is stored yet, that of ``data_dir`` is."""
-    path = f"{store}/{name}" if store else new_table_path(spark, name)
-    return create_dated(Tables(spark, data_dir)(name, *columns), path), path
-
-
 def refresh_hourly_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the snapshot into the hourly mart and publish every row.
 
-    The mart is stored by forecast date, in the folder ``store`` if given.  Only the snapshot's dates are read and
-    written, with those that still hold an unpublished row.
+    The mart is kept by forecast date in the folder ``store``; a mart that is there already is refreshed on the snapshot's
+    dates only, and those that still hold an unpublished row.  Otherwise, and by default, a new one grows out of ``data_dir``.
     """
-    mart, path = _stored_mart(spark, data_dir, "hour_mart", HOUR_MART_COLUMNS, store)
+    mart = Tables(spark, data_dir)("hour_mart", *HOUR_MART_COLUMNS)
+    path = f"{store}/hour_mart" if store else new_table_path(spark, "hour_mart")
     # The snapshot is a bounded top-k; it is cached because its dates are needed before it is merged.
-    hours = snapshot_to_hour_rows(snapshot_of(spark, data_dir)).cache()
+    hours = snapshot_to_hour_rows(snapshot_of(spark, data_dir).cache())
     return merge_on_dates(mart, path, hours, merge_hours, also=unpublished())
 
 
@@ -211,9 +206,10 @@ FULL OUTER JOIN src s
 
 def refresh_daily_mart(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Roll the snapshot up to province days, merge them into the daily mart and publish every row (see refresh_hourly_mart)."""
-    mart, path = _stored_mart(spark, data_dir, "day_mart", DAY_MART_COLUMNS, store)
+    mart = Tables(spark, data_dir)("day_mart", *DAY_MART_COLUMNS)
+    path = f"{store}/day_mart" if store else new_table_path(spark, "day_mart")
     # The roll-up and the description that it stamps both read the snapshot.
-    days = snapshot_to_day_rows(snapshot_of(spark, data_dir).cache()).cache()
+    days = snapshot_to_day_rows(snapshot_of(spark, data_dir).cache())
     return merge_on_dates(mart, path, days, merge_days, also=unpublished())
 
 
