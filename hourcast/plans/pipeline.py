@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.functions.text import capture_stamps, landing_name, region_of
@@ -38,13 +38,18 @@ from hourcast.operators.snapshot import SNAPSHOT_ROWS, build_snapshot
 from hourcast.plans import control
 from hourcast.plans.landing import STAGING_COLUMNS
 from hourcast.plans.warehouse import FACT_COLUMNS, load_batch
-from hourcast.sources.dated_tables import merge_on_dates, stored_or
-from hourcast.sources.storage import new_table_path, shared_root, write_table
+from hourcast.sources.dated_tables import merge_on_dates, read_if_exists, stored_or
+from hourcast.sources.storage import new_table_path, write_table
 from hourcast.sources.tables import Tables, bounded_broadcast
 
 DEFAULT_AS_OF = datetime.datetime(2024, 6, 1, 8, 30, 0)
 
 
+REJECT_COLUMNS = ["id", "series", "province", "date_record", "forecast_date", "forecast_time", "reason"]
+MISSING_KEY = "missing key"
+RUN_LOG_SCHEMA = "batch_id long, stage string, rows_in long, rows_out long, rejected long, ended_at timestamp_ntz"
+
+
 def _text(c: Column) -> Column:
     """A number as staged text: whole values without a trailing '.0'."""
     return F.regexp_replace(c.cast("string"), r"\.0\z", "")
@@ -126,6 +131,52 @@ def refresh_marts(
     }
 
 
+def grow_stored_kinds(staging: DataFrame, kinds: DataFrame, path: str) -> DataFrame:
+    """Add the new descriptions of ``staging`` to the dimension stored at ``path``; ``kinds`` is the first one there.
+
+    Members are only ever appended, so ids that stored facts refer to keep their meaning.
+    """
+    spark = kinds.sparkSession
+    stored = read_if_exists(spark, path, kinds.schema)
+    known = kinds if stored is None else stored
+    grown = D.grow_dimension(C.drop_missing_keys(staging), "description", known)
+    added = grown if stored is None else grown.join(known.select("id"), "id", "left_anti").select(*kinds.columns)
+    added.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(kinds.schema).parquet(path)
+
+
+def rejected_rows(staging: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Every staging row that doesn't become a fact, with the reason: keys that are missing, or that don't resolve."""
+    keyless = staging.join(C.drop_missing_keys(staging).select("id"), "id", "left_anti").withColumn("reason", F.lit(MISSING_KEY))
+    return rejects.select(*REJECT_COLUMNS).unionByName(keyless.select(*REJECT_COLUMNS))
+
+
+class StageLog:
+    """What each stage of a run took in, passed on and rejected.
+
+    Rows are counted while a stage's table is written, by ``counted``.  Only pages are counted apart, from one narrow column.
+    """
+
+    def __init__(self) -> None:
+        self.entries: list[tuple] = []
+
+    def counted(self, df: DataFrame, name: str, **also: Column) -> tuple[DataFrame, Observation]:
+        """``df`` with an observation of its ``rows``, and of those for which each condition in ``also`` holds."""
+        observation = Observation(name)
+        return df.observe(observation, F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(k) for k, c in also.items()]), observation
+
+    def add(self, stage: str, rows_in: int, rows_out: int, rejected: int = 0) -> None:
+        """Note one stage, which has just ended."""
+        self.entries.append((stage, rows_in, rows_out, rejected, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)))
+
+
+    def append(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+        """Append the run's stages to the log at ``path``, with the load batch that they made; returns the whole log."""
+        rows = spark.createDataFrame([(batch_id, *e) for e in self.entries], RUN_LOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(path)
+        return spark.read.schema(RUN_LOG_SCHEMA).parquet(path)
+
+
 def run_pipeline(
     spark: SparkSession,
     data_dir: str,
@@ -139,10 +190,12 @@ def run_pipeline(
     configuration is unhealthy, unless ``allow_unhealthy`` is set.
 
     Facts and marts are kept by forecast date in the folder ``store``, a new one by default.  The first run fills
-    it from ``data_dir``; later ones read and write only the dates that they change.
+    it from ``data_dir``; later ones read and write only the dates that they change.  There are also the description
+    dimension, which only grows, and ``run_log``, with the rows that each stage took in, passed on and rejected.
     """
     t = Tables(spark, data_dir)
-    shared_root(spark)
+    store = store or new_table_path(spark, "warehouse")
+    log = StageLog()
     configs = t("crawl_configs", "id", "flag", "status")
     out: dict[str, DataFrame] = {"health": write_table(control.unhealthy_sources(configs).coalesce(1), "source_health")}
     if not allow_unhealthy:
@@ -155,26 +208,29 @@ def run_pipeline(
 
     enabled = t.dim("source_links", "id", "flag").filter(F.col("flag")).select(F.col("id").alias("link_id"))
     rows = extract_hour_rows(pages.join(enabled, "link_id", "left_semi"))
-    out["staging"] = write_table(hour_rows_to_staging(rows), "staging_rows")
+    staged, seen = log.counted(hour_rows_to_staging(rows), "staged")
+    out["staging"] = write_table(staged, "staging_rows")
+    log.add("EXTRACT", pages.select("link_id").join(enabled, "link_id", "left_semi").count(), seen.get["rows"])
 
-    kinds = write_table(
-        D.grow_dimension(C.drop_missing_keys(out["staging"]), "description", t("weather_kinds", "id", "name_vi", "name_en")).coalesce(1),
-        "weather_kinds",
-    )
+    kinds = grow_stored_kinds(out["staging"], t("weather_kinds", "id", "name_vi", "name_en"), f"{store}/weather_kinds")
     as_of_col = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     cleaned = C.clean_staging(
         out["staging"], t.dim("provinces"), t.dim("calendar", "date_key"), bounded_broadcast(kinds), t.dim("compass_points"), as_of_col
     )
 
-    store = store or new_table_path(spark, "warehouse")
     history = stored_or(t("forecast_facts", *FACT_COLUMNS), f"{store}/forecast_facts")
     top = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("i"), F.coalesce(F.max("batch_id"), F.lit(0)).alias("b")).first()
     batch, rejects = cleaned_to_facts(cleaned, int(top["i"]) + 1, int(top["b"]) + 1)
-    write_table(rejects.select("id", "series", "province", "date_record", "forecast_date", "forecast_time", "reason"), "staging_rejects")
+    refused, lost = log.counted(rejected_rows(out["staging"], rejects), "refused", keyless=F.col("reason") == MISSING_KEY)
+    out["rejects"] = write_table(refused, "staging_rejects")
+    n_keyed = seen.get["rows"] - lost.get["keyless"]
+    log.add("TRANSFORM", seen.get["rows"], n_keyed, lost.get["keyless"])
     # The stored newest batch may not be expired against older ones yet, so its dates are gone through as well.
     newest = history.filter(F.col("batch_id") == int(top["b"]))
     facts = load_batch(history, f"{store}/forecast_facts", batch, recheck=newest)
     out["facts"] = facts
+    n_unresolved = lost.get["rows"] - lost.get["keyless"]
+    log.add("LOAD", n_keyed, n_keyed - n_unresolved, n_unresolved)
 
     dims = {
         "provinces": t.dim("provinces", "id", "name_vi"),
@@ -183,15 +239,17 @@ def run_pipeline(
         "compass_points": t.dim("compass_points", "id", "name_vi"),
     }
     marts = refresh_marts(facts, dims, t("hour_mart", *HOUR_MART_COLUMNS), t("day_mart", *DAY_MART_COLUMNS), store)
-    snapshot = marts["snapshot"]
-    out |= marts | {"snapshot": write_table(snapshot.coalesce(1), "forecast_snapshot")}
-    snapshot.unpersist()
+    snapshot, newest_rows = log.counted(marts["snapshot"].coalesce(1), "snapshot")
+    out |= marts | {"snapshot": write_table(snapshot, "forecast_snapshot")}
+    marts["snapshot"].unpersist()
+    log.add("DATAMART", newest_rows.get["rows"], newest_rows.get["rows"])
+    out["log"] = log.append(spark, f"{store}/run_log", int(top["b"]) + 1)
     return out
 
 
-def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_forecast_refresh(spark: SparkSession, data_dir: str, allow_unhealthy: bool = True) -> DataFrame:
     """Run the whole chain from crawled pages to both published marts; returns the hourly mart.
 
-    Sources that the health check reports don't stop it: their pages are stored already.
+    By default, sources that the health check reports don't stop it: their pages are stored already.
     """
-    return run_pipeline(spark, data_dir, allow_unhealthy=True)["hour_mart"]
+    return run_pipeline(spark, data_dir, allow_unhealthy=allow_unhealthy)["hour_mart"]

@@ -30,6 +30,18 @@ def test_new_batch_appended_with_fresh_ids(spark, run):
     assert run["facts"].count() == old.count() + n
 
 
+def test_every_staging_row_is_a_fact_or_a_reject(run):
+    log = {r.stage: (r.rows_in, r.rows_out, r.rejected) for r in run["log"].collect()}
+    staged, rejected = run["staging"].count(), run["rejects"].count()
+    batch = run["facts"].agg(F.max("batch_id")).first()[0]
+    loaded = run["facts"].filter(F.col("batch_id") == batch).count()
+    assert staged == loaded + rejected and run["rejects"].filter("reason IS NULL").count() == 0
+    assert log["EXTRACT"][1] == log["TRANSFORM"][0] == staged
+    assert log["TRANSFORM"][1] == log["LOAD"][0] and log["LOAD"][1] == loaded
+    assert log["TRANSFORM"][2] + log["LOAD"][2] == rejected
+    assert log["DATAMART"][0] == run["snapshot"].count()
+
+
 def test_staging_ids_dense(run):
     st = run["staging"]
     agg = st.agg(F.min("id"), F.max("id"), F.count("*"), F.countDistinct("id")).first()
