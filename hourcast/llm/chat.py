@@ -56,14 +56,15 @@ def format_preferences(pairs: DataFrame) -> DataFrame:
     ``chosen`` and ``rejected`` are arrays of (role, text); null counts as no turns.  The prompt
     is the text of the longest common start.  A completion is an array of (text, learn) whose
     texts joined continue the prompt; it is empty if the other conversation goes on from
-    there or both are equal.  Null roles are called "unknown".  ``shared_turns`` counts
+    there or both are equal.  Null roles are called "unknown", and a null turn is one without role and text.  ``shared_turns`` counts
     the turns of the prompt.  Other columns stay; columns with the new names are replaced.
     """
     empty = F.array().cast(pairs.schema["chosen"].dataType)
     chosen, rejected = F.coalesce("chosen", empty), F.coalesce("rejected", empty.cast(pairs.schema["rejected"].dataType))
     same = F.zip_with(chosen, rejected, lambda a, b: a.eqNullSafe(b))
     differs = F.array_position(same, F.lit(False))
-    shared = F.when(differs > 0, differs - 1).otherwise(F.size(chosen)).cast("int")
+    # zip_with pads the shorter one with nulls, which a null turn would equal.
+    shared = F.least(F.when(differs > 0, differs - 1), F.size(chosen), F.size(rejected)).cast("int")
 
     def rest(turns: Column) -> Column:
         return F.slice(turns, F.col("shared_turns") + 1, F.greatest(F.size(turns), F.lit(1)))

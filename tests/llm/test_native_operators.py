@@ -36,3 +36,14 @@ def test_notices_are_found_and_ordinary_text_is_not(spark):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = {r.doc_id: (r.paragraph, r.family) for r in licences.scan_licences(docs, licences.fit_licences(spark, docs)).collect()}
     assert found == {100: (1, "mit"), 101: (0, "reserved"), 104: (0, "apache")}
+
+
+def test_null_turns_are_shared_only_if_both_have_them(spark):
+    # Made-up turns.
+    turn = ("user", "Hi")
+    schema = "id int, chosen array<struct<role string, text string>>, rejected array<struct<role string, text string>>"
+    pairs = spark.createDataFrame([(1, [turn, None], [turn]), (2, [turn], [turn, None]), (3, [turn, None], [turn, None]), (4, None, [None])], schema)
+    out = {r.id: r for r in chat.format_preferences(pairs).collect()}
+    assert {i: r.shared_turns for i, r in out.items()} == {1: 1, 2: 1, 3: 2, 4: 0}
+    assert [len(out[1].chosen_completion), len(out[1].rejected_completion), len(out[2].rejected_completion)] == [2, 0, 2]
+    assert chat.format_preferences(pairs.limit(0)).count() == 0
