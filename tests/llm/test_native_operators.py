@@ -47,3 +47,26 @@ def test_null_turns_are_shared_only_if_both_have_them(spark):
     assert {i: r.shared_turns for i, r in out.items()} == {1: 1, 2: 1, 3: 2, 4: 0}
     assert [len(out[1].chosen_completion), len(out[1].rejected_completion), len(out[2].rejected_completion)] == [2, 0, 2]
     assert chat.format_preferences(pairs.limit(0)).count() == 0
+
+
+def test_whole_licences_are_found_also_amid_other_words(spark):
+    # Made-up prose around real licence texts.
+    prose = "the rain over the hills was light and the road to the town was dry until the evening came"
+    mention = "you need a license to drive, and the shop gives a warranty of two years on every car number"
+    grant = next(x for x in licences.NOTICES["mit"] if x.startswith("Permission"))
+    warranty = next(x for x in licences.NOTICES["mit"] if x.startswith("THE SOFTWARE"))
+    named = {
+        1000: (grant, "mit"),
+        1001: (warranty, "mit"),
+        1002: ("The tool we describe in this short post is released under the MIT License.", "mit"),
+        1003: ("This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the", "gpl"),
+        1004: (f"{prose} Licensed under the Apache License, Version 2.0. {prose}", "apache"),
+        1005: ("Redistribution and use in source and binary forms, with or without", "bsd"),
+    }
+    texts = [(i, f"{prose} {i}\n{mention} {i}") for i in range(60)] + [(i, x) for i, (x, _) in named.items()]
+    texts += [(1000, grant), (2000, f"{prose} " * 2000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    model = licences.fit_licences(spark, docs)
+    found = sorted((r.doc_id, r.family) for r in licences.scan_licences(docs, model).collect())
+    assert found == sorted([(i, k) for i, (_, k) in named.items()] + [(1000, "mit")])
+    assert licences.scan_licences(docs.limit(0), model).count() == 0
