@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.batches import make_rows
+from hourcast.sources.storage import write_table
+from hourcast.sources.tables import bounded_broadcast
 
 Q = 12
 SHORTEST = 12
@@ -57,12 +59,41 @@ def _joint(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def without_repetition(codes: np.ndarray, most: int, step: int = 1) -> np.ndarray:
+    """Positions of ``codes`` that are left when stretches repeating up to four characters are cut to about ``most``.
+
+    Rules, indentation and the like look the same wherever one stands in them, so a stretch loses
+    its middle, a multiple of ``step`` and of what it repeats.
+    """
+    left = np.arange(len(codes))
+    # A stretch that is long enough holds one of these places and what follows it.
+    near = codes[np.arange(0, len(codes) - 12, most // 2)[:, None] + np.arange(12)[None, :]] if len(codes) > most else codes[:0, None]
+    for period in range(1, 5):
+        if not (near[:, period:] == near[:, :-period]).all(axis=1).any():
+            continue
+        own = codes[left]
+        same = np.r_[False, own[period:] == own[:-period], False].astype(np.int8)
+        begin, end = np.flatnonzero(np.diff(same) == 1), np.flatnonzero(np.diff(same) == -1)
+        spare = np.maximum(end + period - begin - most - period + 1, 0) // (period * step) * (period * step)
+        if spare.any():
+            cut = np.zeros(len(own) + 1, int)
+            at = begin + most // 2
+            np.add.at(cut, at[spare > 0], 1)
+            np.add.at(cut, (at + spare)[spare > 0], -1)
+            left = left[np.cumsum(cut[:-1]) == 0]
+    return left
+
+
 class Passages:
     """Every stretch of ``length`` characters of the benchmark items (shorter items whole), and where each q-gram occurs."""
 
     def __init__(self, known: list[tuple[int, np.ndarray]], length: int, edits: float, q: int):
         self.q = q
-        self.items = [item for item, _ in known]
+        # A stretch of ``length`` characters can't reach over both ends of what is left of a repetition.
+        known = [(item, x[without_repetition(x, length)]) for item, x in known]
+        self.ids = list(dict.fromkeys(item for item, _ in known))
+        places = {item: i for i, item in enumerate(self.ids)}
+        self.id_of = np.array([places[item] for item, _ in known], int)
         self.codes = np.concatenate([*(x for _, x in known), np.array([], np.uint32)])
         self.sizes = np.array([len(x) for _, x in known], int)
         self.begins = np.cumsum(self.sizes) - self.sizes
@@ -78,6 +109,8 @@ class Passages:
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[self.hashes & np.uint64((1 << FILTER_BITS) - 1)] = True
         self.width = int(self.budgets.max(initial=0)) + 1
+        self.reach = 4 * self.width
+        self.window = int(self.lengths.max(initial=0)) + self.reach  # what an alignment sees of a text
 
     def regions(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Items, starts of stretches in them and bands (their first diagonals) that share enough q-grams with the text."""
@@ -118,7 +151,7 @@ class Passages:
 
     def align(self, codes: np.ndarray, items: np.ndarray, starts: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits of each stretch within its band, and where the best alignment ends."""
-        reach = 2 * self.width + 2 * self.width
+        reach = self.reach
         lengths = self.lengths[items]
         longest = int(lengths.max())
         place = (self.begins[items] + starts)[:, None] + np.arange(longest)[None, :]
@@ -144,28 +177,38 @@ class Passages:
 
     def find(self, codes: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of the text's regions that match a stretch of an item, in code points."""
+        left = without_repetition(codes, 2 * self.window, self.width)
+        codes = codes[left]
         items, starts, diagonals = self.regions(codes)
-        found: dict[int, set[tuple[int, int, int]]] = {}
-        for i in range(0, len(items), 4096):
-            part = items[i : i + 4096]
-            edits, ends = self.align(codes, part, starts[i : i + 4096], diagonals[i : i + 4096])
-            close = edits <= self.budgets[part]
-            begins = np.maximum(ends - self.lengths[part], 0)
-            ends = np.minimum(ends, len(codes))
-            for p, *region in zip(*(x[close].tolist() for x in (part, begins, ends, edits))):
-                found.setdefault(self.items[p], set()).add(tuple(region))
-        return [(item, *region) for item, own in found.items() for region in _joined(own)]
-
-
-def _joined(regions: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Overlapping regions as one, with the most edits of any."""
-    out: list[tuple[int, int, int]] = []
-    for start, end, edits in sorted(regions):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]), max(edits, out[-1][2]))
-        else:
-            out.append((start, end, edits))
-    return out
+        if not len(items):
+            return []
+        # The same stretch against the same characters is aligned once.
+        outside = np.full(self.window + self.width, 0xFFFFFFFF, np.uint32)
+        seen = grams(np.r_[outside, codes, outside], self.window)
+        places = diagonals + starts
+        seen = seen[np.clip(places + self.window, 0, len(seen) - 1)]
+        which = (self.begins[items] + starts).astype(np.uint64)
+        _, first, same = np.unique(_joint(which, seen), return_index=True, return_inverse=True)
+        edits, ends = np.zeros(len(first), int), np.zeros(len(first), int)
+        for i in range(0, len(first), 4096):
+            part = first[i : i + 4096]
+            edits[i : i + 4096], ends[i : i + 4096] = self.align(codes, items[part], starts[part], diagonals[part])
+        edits, ends = edits[same], (ends - places[first])[same] + places
+        close = edits <= self.budgets[items]
+        begins, ends = np.maximum(ends - self.lengths[items], 0), np.minimum(ends, len(codes))
+        begins, ends = left[np.minimum(begins, len(codes) - 1)], left[ends - 1] + 1
+        return self._joined(self.id_of[items[close]], begins[close], ends[close], edits[close])
+
+    def _joined(self, of: np.ndarray, begins: np.ndarray, ends: np.ndarray, edits: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Overlapping regions of an item as one, with the most edits of any."""
+        if not len(of):
+            return []
+        shift = of * (int(ends.max()) + 1)  # sets the items apart
+        order = np.argsort(begins + shift, kind="stable")
+        reached = np.maximum.accumulate((ends + shift)[order])
+        first = np.flatnonzero(np.r_[True, (begins + shift)[order][1:] > reached[:-1]])
+        columns = begins[order][first], np.maximum.reduceat(ends[order], first), np.maximum.reduceat(edits[order], first)
+        return [(self.ids[i], *region) for i, *region in zip(of[order][first].tolist(), *(x.tolist() for x in columns))]
 
 
 @lru_cache(maxsize=2)
@@ -187,7 +230,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits
     ``benchmark`` has item_id and text.  Every ``length`` characters in a row of an item are a
     passage, wherever they start; a shorter item is one passage.  A region matches with at most ``edits``
     times the passage's length of changed, missing or added characters; case (A-Z) and the kind of white space
-    don't count.  Positions count characters from 0.  Passages of under 12
+    don't count.  Positions count characters from 0; where a match ends in repeated characters, its ends are exact to
+    the number of edits allowed.  Passages of under 12
     characters, null and empty texts match nothing; rows that repeat a
     doc_id are each searched.  The benchmark is sent to every task, so one
     of more than 64 MB is refused.
@@ -214,4 +258,5 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 80, edits: float = 0.05) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage; rows without a doc_id stay."""
     found = find_passages(docs, benchmark, length, edits).select("doc_id").where("doc_id IS NOT NULL").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    found = write_table(found, "contaminated")  # counted, then joined; the documents are shuffled only if it is large
+    return docs.join(bounded_broadcast(found), "doc_id", "left_anti")

@@ -6,6 +6,7 @@ All rows are made up for the tests, odd ones included: nulls, empty and very lon
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -214,6 +215,22 @@ def test_short_items_are_found_with_their_edits(spark):
     assert {r.doc_id for r in found if r.doc_id % 100 == r.item_id} == {*range(12, 30), *range(120, 130)}
 
 
+def test_repeated_characters_are_searched_fast_and_whole():
+    passages = lambda *items: decontamination._passages(tuple(enumerate(items)), 80, 0.05)
+    find = lambda known, text: sorted(x for part in known for x in part.find(decontamination.folded(text)))
+    words = made_up_words(random.Random(3), 30)
+    known = passages("-" * 300, "-=" * 100, words + "=" * 200 + words[::-1])
+    start = time.perf_counter()
+    assert [x[:3] for x in find(known[:1], "-" * 100_000)] == [(0, 0, 100_000)]
+    assert time.perf_counter() - start < 1
+    for size in (70, 76, 80, 200, 1000, 5000):
+        found = find(known, words[:20] + "-" * size + words[:20])
+        assert [x[0] for x in found] == [0] * (size >= 76)
+        assert all(abs(a - 20) <= 4 and abs(b - 20 - size) <= 4 for _, a, b, _ in found)
+    ((item, begin, end, _),) = find(known, "x" * 500 + words + "=" * 3000 + words[::-1] + "y" * 500)
+    assert item == 2 and abs(begin - 500) <= 4 and abs(end - 3500 - 2 * len(words)) <= 4
+
+
 def labelled(spark, rng, bad):
     texts = [(i, (bad if i % 4 == 0 else lambda t: t)(made_up_words(rng, rng.randrange(60, 200)))) for i in range(600)]
     labels = [(i, int(i % 4 != 0), int(i % 4 == 0)) for i in range(600)]
