@@ -120,9 +120,14 @@ def _ordinary(spark: SparkSession, lines: DataFrame, sample: int) -> DataFrame:
 
     A hash of the row chooses them, so the same rows in other files give the same sample.
     """
-    order = F.xxhash64("doc_id", "paragraph", "text"), F.col("text")
     close = F.lower("text").rlike("licen[cs]e|copyright|rights reserved|redistribut|warrant")
-    parts = [lines.where(x).orderBy(*order).limit(sample).select("text") for x in (~close, close)]
+    counts = {r["close"]: r["count"] for r in lines.groupBy(close.alias("close")).count().collect()}
+    # A share a fifth larger than needed leaves enough rows, and little to sort.
+    most, rest = (min(1.0, 1.2 * sample / counts.get(x, 1)) for x in (True, False))
+    draw = F.pmod(F.xxhash64("doc_id", "paragraph", "text"), F.lit(1 << 40)) / (1 << 40)
+    drawn = lines.where(draw < F.when(close, most).otherwise(rest)).select("text", close.alias("close"), draw.alias("draw"))
+    drawn = write_table(drawn, "licence_sample")
+    parts = [drawn.where(F.col("close") == x).orderBy("draw", "text").limit(sample).select("text") for x in (False, True)]
     every = _known_pairs(spark).agg(F.flatten(F.collect_list("known")).alias("known"))  # one row
     compared = with_terms(parts[1]).withColumn("known", every.scalar())
     compared = compared.where(_overlap(_pairs(F.col("terms")), F.col("known")) < CONFIRMED)
