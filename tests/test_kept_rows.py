@@ -11,6 +11,7 @@ from hourcast.functions.text import length_to_mm, to_number
 from hourcast.operators import cleaning, dimensions
 from hourcast.plans.control import unhealthy_sources
 from hourcast.plans.landing import ingest
+from hourcast.sources.landing import folder_lines, parse_landing_lines, parse_whole_files
 from hourcast.sources.storage import new_table_path
 from hourcast.sources.tables import STAGED_FIELDS, Tables
 from hourcast.streaming import expiry, landing, warehouse
@@ -45,6 +46,15 @@ def test_a_plain_folder_is_read_once_per_file(spark, tmp_path):
     assert run("second") == {"Quan Mot, Huế_1": 2, "b": 1}
 
 
+def test_lines_of_whole_files_are_parsed_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{LINE}\n" * 25 + "short;line\n")
+    (tmp_path / "b.csv").write_text(f"short;line\n{LINE}\n")
+    lines = folder_lines(spark.read, str(tmp_path))
+    for got, expected in zip(parse_whole_files(lines), parse_landing_lines(lines)):
+        assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+        assert Counter(got.collect()) == Counter(expected.collect())
+
+
 def test_a_load_batch_may_arrive_in_parts_and_again(spark):
     store = new_table_path(spark, "expiry")
     facts = spark.range(1, 4).select(
