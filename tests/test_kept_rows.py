@@ -39,6 +39,8 @@ def test_a_plain_folder_is_read_once_per_file(spark, tmp_path):
         run("first")
     (folder / "Quan Mot, Huế_1.csv").write_text(f"\ufeff{LINE}\r\n{LINE}\nshort;line\n")
     (folder / "notes.txt").write_text(LINE)
+    (folder / "old=1").mkdir()
+    (folder / "old=1" / "c.csv").write_text(LINE)
     assert run("first") == {"Quan Mot, Huế_1": 2}
     (folder / "b.csv").write_text(LINE)
     assert run("first") == {"Quan Mot, Huế_1": 2, "b": 1}
@@ -46,6 +48,24 @@ def test_a_plain_folder_is_read_once_per_file(spark, tmp_path):
     assert run("second") == {"Quan Mot, Huế_1": 2, "b": 1}
 
 
+def jobs_of(spark, group, action):
+    """What ``action`` returns, and how many jobs it ran."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_a_folder_of_many_files_is_listed_without_a_job(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.csv").write_text(f"{LINE}\n" * 30)
+    lines, jobs = jobs_of(spark, "folder", lambda: folder_lines(spark.read, str(tmp_path)))
+    assert jobs == 0
+    assert lines.count() == 1200
+
+
 def test_lines_of_whole_files_are_parsed_without_a_shuffle(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{LINE}\n" * 25 + "short;line\n")
     (tmp_path / "b.csv").write_text(f"short;line\n{LINE}\n")
