@@ -11,7 +11,7 @@ from hourcast.functions.text import length_to_mm, to_number
 from hourcast.operators import cleaning, dimensions
 from hourcast.plans.control import unhealthy_sources
 from hourcast.plans.landing import ingest
-from hourcast.sources.landing import folder_lines, parse_landing_lines, parse_whole_files
+from hourcast.sources.landing import folder_lines, parse_landing_lines, parse_whole_files, write_landing
 from hourcast.sources.storage import new_table_path
 from hourcast.sources.tables import STAGED_FIELDS, Tables
 from hourcast.streaming import expiry, landing, warehouse
@@ -58,6 +58,14 @@ def jobs_of(spark, group, action):
     return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
+def test_many_small_series_are_written_by_several_tasks(spark, tmp_path):
+    staged = spark.range(100).select("id", F.col("id").cast("string").alias("series"), *[F.lit("x").alias(c) for c in STAGED_FIELDS])
+    write_landing(staged, str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("series=*/*.txt"))
+    assert len(files) == 100
+    assert len({f.name.split("-")[1] for f in files}) > 1
+
+
 def test_a_folder_of_many_files_is_listed_without_a_job(spark, tmp_path):
     for i in range(40):
         (tmp_path / f"{i}.csv").write_text(f"{LINE}\n" * 30)
