@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hourcast.operators import marts
 from hourcast.plans import pipeline, serve
 from hourcast.plans.warehouse import load_batch
-from hourcast.sources.dated_tables import create_dated, merge_on_dates
+from hourcast.sources.dated_tables import create_dated, merge_on_dates, stored_or
 from hourcast.sources.storage import new_table_path
 from hourcast.sources.tables import Tables
 from tests.conftest import data_dir
@@ -97,3 +97,14 @@ def test_a_second_run_of_the_pipeline_loads_into_the_same_store(spark):
     top = second.agg(F.max("batch_id")).first()[0]
     dates = {f"forecast_date={r[0]}" for r in second.where(F.col("batch_id") >= top - 1).select("forecast_date").distinct().collect()}
     assert changed(before, files(f"{store}/forecast_facts")) == dates
+
+
+def test_a_stored_table_is_listed_once(spark):
+    path = new_table_path(spark, "many_dates")
+    rows = spark.range(40).select("id", (F.col("id") + 20240301).cast("int").alias("forecast_date"))
+    create_dated(rows, path)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    table = stored_or(rows, path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) <= 2  # the files, and the schema of one
+    assert table.dtypes == rows.dtypes and table.count() == 40
