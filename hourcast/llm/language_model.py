@@ -10,7 +10,8 @@ block asks once for each distinct word and word pair that it holds; the question
 shuffled by ranges of hashes, each range adds up its counts and answers every block, and
 the answers meet the block again.  So a word costs the same however frequent it is, and
 what moves is a few bytes for each distinct pair of a block.  Most pairs occur in one block
-only; the answers leave them out, as the block knows their counts.
+only; the answers leave them out, as the block knows their counts.  Once a block has its
+answers, only two counts for each of its tokens are kept, for learning the mixture and scoring.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from pyspark.sql import functions as F
 from hourcast.llm.batches import bytes_of, slices
 from hourcast.sources.storage import write_table
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 RANGE_KEYS = 1_000_000
+FREQUENT_WORDS = 1 << 15
+FREQUENT_BLOCKS = 16
 BUCKETS = 32
 STEPS = 8  # of a factor of two, to which probabilities are rounded while the mixture is learned
 # No word contains white space, so this stands for the end of a text, and for what precedes its first word.
@@ -39,6 +42,7 @@ END = b"\n"
 BLOCK_SCHEMA = "doc_ids array<long>, held_out binary, lengths binary, words binary, tokens binary, n_keys long, n_learned long"
 QUESTION_SCHEMA = "block long, range_no long, keys binary, counts binary"
 ANSWER_SCHEMA = "block long, range_no long, differs binary, totals binary, n_words long"
+COUNTED_SCHEMA = "doc_ids array<long>, held_out binary, lengths binary, words_seen binary, pairs_seen binary, n_words long"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -52,6 +56,16 @@ def unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """The packed values compressed, after their number."""
+    return len(values).to_bytes(8, "little") + pa.compress(pack(values), "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: str) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little") * np.dtype(kind).itemsize
+    return unpack(pa.decompress(memoryview(data)[8:], size, "zstd", asbytes=True), kind)
+
+
 def in_learning_part(doc_id: int | None, folds: int, held_out: int) -> bool:
     """Whether a document may be learned from: crc32 of its id as text, modulo ``folds``, isn't ``held_out``."""
     return doc_id is not None and zlib.crc32(b"%d" % doc_id) % folds != held_out
@@ -64,14 +78,13 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], folds: int, held_out: int) -
         tokens = np.concatenate(texts)
         lengths = np.array([len(x) for x in texts], "<i4")
         held = np.array([not in_learning_part(x, folds, held_out) for x in ids])
-        # Odd hashes are words, even ones word pairs.
-        words = np.array([xxhash.xxh3_64_intdigest(w) | 1 for w in numbers], "<u8")
+        words = np.array([xxhash.xxh3_64_intdigest(w) | 1 << 63 | 1 for w in numbers], "<u8")
         row = {
             "doc_ids": pa.array([ids], pa.list_(pa.int64())),
             "held_out": [held.tobytes()],
-            "lengths": [pack(lengths)],
-            "words": [pack(words)],
-            "tokens": [pack(tokens)],
+            "lengths": [squeeze(lengths)],
+            "words": [squeeze(words)],
+            "tokens": [squeeze(tokens)],
             "n_keys": pa.array([len(words) + len(tokens)], pa.int64()),
             "n_learned": pa.array([int(lengths[~held].sum())], pa.int64()),
         }
@@ -98,19 +111,48 @@ def _read_blocks(batches: Iterator[pa.RecordBatch], folds: int, held_out: int) -
         yield finish()
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's most frequent words."""
+    for batch in batches:
+        for words, tokens in zip(batch["words"].to_pylist(), batch["tokens"].to_pylist()):
+            counts = np.bincount(unsqueeze(tokens, "<i4"))
+            most = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
+            yield pa.RecordBatch.from_pydict({"word": unsqueeze(words, "<u8")[most].view("<i8"), "n": counts[most]})
+
+
+def _frequent_words(blocks: DataFrame) -> np.ndarray:
+    """Hashes of words that are frequent in a few blocks, sorted.
+
+    Pairs of two such words have short keys, which take less room.  So the choice of words changes no count and no score.
+    """
+    some = [r.block for r in blocks.select("block").orderBy(F.xxhash64("block")).limit(FREQUENT_BLOCKS).collect()]
+    counted = blocks.where(F.col("block").isin(some)).select("words", "tokens").mapInArrow(_count_words, "word long, n long")
+    most = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
+    return np.sort(np.array([r.word for r in most], "<i8").view("<u8"))
+
+
 class Block:
-    """One block with the hashes of its words and word pairs."""
+    """One block with the keys of its words and word pairs.
 
-    def __init__(self, row: dict):
+    Odd keys are words, even ones word pairs.  Keys are hashes with the highest bit set, but for a pair of two
+    frequent words: its key is made of their places in the list of these, and its highest and lowest bits are zero.
+    """
+
+    def __init__(self, row: dict, frequent: np.ndarray):
         self.ids = row["doc_ids"]
         self.held_out = np.frombuffer(row["held_out"], bool)
-        self.lengths = unpack(row["lengths"], "<i4")
-        self.words = unpack(row["words"], "<u8")
-        self.tokens = unpack(row["tokens"], "<i4")
-        self.before = np.r_[0, self.tokens[:-1]]  # every text ends with position 0, which also precedes the next one
-        pairs = (self.words[self.before] * np.uint64(0x9E3779B97F4A7C15)) ^ self.words[self.tokens]
+        self.lengths = unsqueeze(row["lengths"], "<i4")
+        self.words = unsqueeze(row["words"], "<u8")
+        self.tokens = unsqueeze(row["tokens"], "<i4")
+        before = np.roll(self.tokens, 1)  # every text ends with position 0, which also precedes the next one
+        pairs = (self.words[before] * np.uint64(0x9E3779B97F4A7C15)) ^ self.words[self.tokens]
         pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        pairs = (pairs ^ (pairs >> np.uint64(32))) & ~np.uint64(1)
+        pairs = (pairs ^ (pairs >> np.uint64(32))) & ~np.uint64(1) | np.uint64(1 << 63)
+        known, place = np.isin(self.words, frequent), np.searchsorted(frequent, self.words).astype("<u8")
+        both = known[before] & known[self.tokens]
+        short = place[before[both]] * np.uint64(FREQUENT_WORDS) + place[self.tokens[both]]
+        # An odd factor spreads the numbers evenly and keeps them distinct.
+        pairs[both] = short * np.uint64(0x9E3779B1) % np.uint64(FREQUENT_WORDS**2) << np.uint64(33)
         self.keys, self.place = np.unique(np.r_[self.words, pairs], return_inverse=True)
         self.learned = np.repeat(~self.held_out, self.lengths)
 
@@ -124,27 +166,38 @@ class Block:
         bounds = np.array([(i << 64) // n for i in range(n)], np.uint64)
         return np.r_[np.searchsorted(self.keys, bounds), len(self.keys)]
 
-    def look_up(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token the totals of the word before it, of the pair and of the word."""
-        of = totals[self.place].astype(np.int64)
-        words, pairs = of[: len(self.words)], of[len(self.words) :]
-        return words[self.before], pairs, words[self.tokens]
+    def look_up(self, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token the totals of the word and of the pair that it ends."""
+        words, pairs = np.split(totals[self.place], [len(self.words)])
+        return words[self.tokens], pairs
 
 
-def _ask(n_ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+class Counted:
+    """The texts of one block, of which only the counts of their words and word pairs are left."""
+
+    def __init__(self, row: dict):
+        self.ids = row["doc_ids"]
+        self.held_out = np.frombuffer(row["held_out"], bool)
+        self.lengths = unsqueeze(row["lengths"], "<i4")
+        self.word = unsqueeze(row["words_seen"], "<i8")
+        self.pair = unsqueeze(row["pairs_seen"], "<i8")
+        self.before = np.roll(self.word, 1)  # the block's last token is an end, which also precedes its first one
+
+
+def _ask(n_ranges: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block = Block(row)
+                block = Block(row, frequent)
                 counts, at = block.counts(), block.ranges(n_ranges)
                 parts = [(k, a, b) for k, (a, b) in enumerate(zip(at, at[1:])) if b > a]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "block": pa.array([row["block"]] * len(parts), pa.int64()),
                         "range_no": pa.array([k for k, _, _ in parts], pa.int64()),
-                        "keys": [pack(np.diff(block.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
-                        "counts": [pack(counts[a:b]) for _, a, b in parts],
+                        "keys": [squeeze(np.diff(block.keys[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+                        "counts": [squeeze(counts[a:b]) for _, a, b in parts],
                     }
                 )
 
@@ -153,48 +206,51 @@ def _ask(n_ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Add up one range's counts and give every block the totals of its keys."""
-    keys = [np.cumsum(unpack(x, "<u8"), dtype=np.uint64) for x in questions["keys"].to_pylist()]
-    counts = np.concatenate([unpack(x, "<u4") for x in questions["counts"].to_pylist()])
+    keys = [np.cumsum(unsqueeze(x, "<u8"), dtype=np.uint64) for x in questions["keys"].to_pylist()]
+    counts = np.concatenate([unsqueeze(x, "<u4") for x in questions["counts"].to_pylist()])
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts, len(distinct))
     n_words = int(((distinct & np.uint64(1) == 1) & (totals > 0)).sum())
+    blocks = questions["block"].to_numpy()
     ends = np.cumsum([len(x) for x in keys])
-    both = zip(np.split(totals[place].astype("<u8"), ends[:-1]), np.split(counts, ends[:-1]))
-    new = [(np.packbits(total != own).tobytes(), pack(total[total != own])) for total, own in both]
+    both = zip(np.split(totals[place].astype("<i8"), ends[:-1]), np.split(counts, ends[:-1]))
+    new = [(np.packbits(total != own).tobytes(), squeeze(total[total != own])) for total, own in both]
     return pa.table(
         {
             "block": questions["block"],
             "range_no": questions["range_no"],
             "differs": [x for x, _ in new],
             "totals": [x for _, x in new],
-            "n_words": pa.array([n_words] + [0] * (len(keys) - 1), pa.int64()),
+            "n_words": np.where(blocks == blocks.min(), n_words, 0),  # told to one block, so that all blocks' sum is right
         }
     )
 
 
-def _attach(n_ranges: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The block with the totals of all its keys, in their order."""
+def _attach(n_ranges: int, frequent: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """What is left of a block once the totals of all its keys are known."""
 
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(blocks.to_pylist()[0])
-        totals, at = block.counts().astype("<u8"), block.ranges(n_ranges)
+        block = Block(blocks.to_pylist()[0], frequent)
+        totals, at = block.counts().astype("<i8"), block.ranges(n_ranges)
         for batch in answers.to_batches():
             for k, differs, new in zip(*(batch.column(c).to_pylist() for c in ("range_no", "differs", "totals"))):
                 own = totals[at[k] : at[k + 1]]
-                own[np.unpackbits(np.frombuffer(differs, np.uint8), count=len(own)).view(bool)] = unpack(new, "<u8")
-        return blocks.append_column("totals", [[pack(totals)]])
+                own[np.unpackbits(np.frombuffer(differs, np.uint8), count=len(own)).view(bool)] = unsqueeze(new, "<i8")
+        word, pair = block.look_up(totals)
+        kept = blocks.select(["doc_ids", "held_out", "lengths"])
+        kept = kept.append_column("words_seen", [[squeeze(word)]]).append_column("pairs_seen", [[squeeze(pair)]])
+        return kept.append_column("n_words", pa.array([sum(answers["n_words"].to_pylist())], pa.int64()))
 
     return run
 
 
-def _each_block(function: Callable[[Block, np.ndarray], dict[str, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Call ``function`` with one block after the other and its keys' totals."""
+def _each_block(function: Callable[[Counted], dict[str, np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Call ``function`` with one counted block after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = batch.slice(i, 1).to_pylist()[0]
-                yield pa.RecordBatch.from_pydict(function(Block(row), unpack(row["totals"], "<u8")))
+                yield pa.RecordBatch.from_pydict(function(Counted(batch.slice(i, 1).to_pylist()[0])))
 
     return run
 
@@ -238,11 +294,12 @@ def _rounded(p: np.ndarray) -> np.ndarray:
     return np.where(p > 0, np.round(-STEPS * np.log2(np.maximum(p, 1e-300))), -1).astype(np.int64)
 
 
-def _deleted_counts(n_tokens: int) -> Callable[[Block, np.ndarray], dict[str, np.ndarray]]:
+def _deleted_counts(n_tokens: int) -> Callable[[Counted], dict[str, np.ndarray]]:
     """How many tokens to learn from have which estimates once they are deleted from the counts themselves."""
 
-    def run(block: Block, totals: np.ndarray) -> dict[str, np.ndarray]:
-        before, pair, word = (x[block.learned] - 1 for x in block.look_up(totals))
+    def run(block: Counted) -> dict[str, np.ndarray]:
+        learned = np.repeat(~block.held_out, block.lengths)
+        before, pair, word = (x[learned] - 1 for x in (block.before, block.pair, block.word))
         # The three values in one number: 63 doublings at most, in STEPS each, so ten bits hold a rounded estimate.
         packed = _bucket(before) << 20
         packed |= (_rounded(pair / np.maximum(before, 1)) + 1) << 10
@@ -253,17 +310,16 @@ def _deleted_counts(n_tokens: int) -> Callable[[Block, np.ndarray], dict[str, np
     return run
 
 
-def _scores(mixture: Mixture) -> Callable[[Block, np.ndarray], dict[str, np.ndarray]]:
-    def run(block: Block, totals: np.ndarray) -> dict[str, np.ndarray]:
-        before, pair, word = block.look_up(totals)
+def _scores(mixture: Mixture) -> Callable[[Counted], dict[str, np.ndarray]]:
+    def run(block: Counted) -> dict[str, np.ndarray]:
         starts = np.cumsum(block.lengths) - block.lengths
-        base = np.log10((word + 1) / (mixture.n_tokens + mixture.n_words + 1))
-        score = np.log10(mixture.probability(before, pair, word))
+        base = np.log10((block.word + 1) / (mixture.n_tokens + mixture.n_words + 1))
+        score = np.log10(mixture.probability(block.before, block.pair, block.word))
         return {
             "doc_id": pa.array(block.ids, pa.int64()),
             "held_out": pa.array(block.held_out),
             "n_tokens": block.lengths.astype(np.int64),
-            "n_known": np.add.reduceat((word > 0).astype(np.int64), starts),
+            "n_known": np.add.reduceat((block.word > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(score, starts),
         }
@@ -285,14 +341,13 @@ def score_texts(docs: DataFrame, folds: int, held_out: int) -> DataFrame:
     blocks = write_table(blocks.withColumn("block", F.monotonically_increasing_id()), "text_blocks")
     size = blocks.agg(F.sum("n_keys").alias("keys"), F.sum("n_learned").alias("tokens")).first()
     n_ranges = max(1, math.ceil((size["keys"] or 0) / RANGE_KEYS))
-    questions = blocks.mapInArrow(_ask(n_ranges), QUESTION_SCHEMA)
-    answers = write_table(questions.groupBy("range_no").applyInArrow(_answer, ANSWER_SCHEMA), "word_counts")
-    n_words = answers.agg(F.sum("n_words")).first()[0] or 0
     n_tokens = size["tokens"] or 0
-
-    met = blocks.groupBy("block").cogroup(answers.drop("n_words").groupBy("block"))
-    counted = met.applyInArrow(_attach(n_ranges), f"{BLOCK_SCHEMA}, block long, totals binary")
-    counted = write_table(counted, "counted_blocks")  # read twice, shuffled once
+    frequent = _frequent_words(blocks)
+    questions = blocks.mapInArrow(_ask(n_ranges, frequent), QUESTION_SCHEMA)
+    answers = questions.groupBy("range_no").applyInArrow(_answer, ANSWER_SCHEMA)
+    met = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    counted = write_table(met.applyInArrow(_attach(n_ranges, frequent), COUNTED_SCHEMA), "counted_texts")  # read twice, shuffled once
+    n_words = counted.agg(F.sum("n_words")).first()[0] or 0
     deleted = counted.mapInArrow(_each_block(_deleted_counts(n_tokens)), "bucket long, pair long, word long, n long")
     seen = deleted.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).collect()  # bounded by the rounding
     mixture = Mixture.learn(n_tokens, n_words, [tuple(r) for r in seen])

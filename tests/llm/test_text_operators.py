@@ -9,6 +9,7 @@ import re
 import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from hourcast.llm import bpe, components, decontamination, language_model, line_dedup, nearest, quality, simhash, toxicity
+from hourcast.sources import storage
 
 SCHEMA = "doc_id long, text string, score string, n_lines string"
 
@@ -172,6 +174,33 @@ def test_language_model_base_matches_direct_counts_and_probabilities_add_up(docs
     assert abs(mixture.probability(np.full(3, 3), pair, word).sum() - 1) < 1e-9
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_language_model_scores_match_direct_pair_counts(docs, rows, every, monkeypatch):
+    frequent = language_model._frequent_words
+    monkeypatch.setattr(language_model, "_frequent_words", lambda blocks: frequent(blocks)[::every])  # short keys for all pairs or some
+    tokens = lambda text: [b"\n", *(text or "").encode().lower().split(), b"\n"]
+    learned = [tokens(t) for d, t in rows if language_model.in_learning_part(d, 7, 2)]
+    words, pairs = Counter(w for t in learned for w in t[1:]), Counter(p for t in learned for p in zip(t, t[1:]))
+    seen = lambda of: np.array([(words[a], pairs[a, b], words[b]) for a, b in of]).T
+    before, pair, word = seen(pairs.elements()) - 1
+    rounded = (language_model._rounded(p) for p in (pair / np.maximum(before, 1), word / (words.total() - 1)))
+    data = np.c_[language_model._bucket(before), *rounded, np.ones(len(word))]
+    mixture = language_model.Mixture.learn(words.total(), len(words), data)
+    expected = Counter((d, round(np.log10(mixture.probability(*seen(zip(tokens(t), tokens(t)[1:])))).sum(), 5)) for d, t in rows)
+    assert Counter((r.doc_id, round(r.score, 5)) for r in language_model.score_texts(docs, 7, 2).collect()) == expected
+
+
+def test_language_model_stores_less_than_the_texts(spark):
+    rng = random.Random(10)
+    words = [f"{w}{i}" for i, w in enumerate(made_up_words(rng, 3000).split())]
+    texts = [(i, " ".join(words[int(3000 ** rng.random()) - 1] for _ in range(400))) for i in range(1000)]
+    root = Path(storage.shared_root(spark).removeprefix("file:"))
+    files = lambda: {p: p.stat().st_size for p in root.rglob("*.parquet")}
+    before = files()
+    assert language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), 7, 2).count() == 1000
+    assert 0 < sum(n for p, n in files().items() if p not in before) < 0.6 * sum(len(t) for _, t in texts)
+
+
 def test_language_model_scores_do_not_depend_on_how_rows_are_stored(spark):
     rng = random.Random(8)
     texts = [(i, made_up_words(rng, 40) if i % 5 else "ta ro mi " * 40) for i in range(300)]
